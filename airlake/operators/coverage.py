@@ -134,4 +134,5 @@ def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> Da
 
 def readings_preview(readings: DataFrame, n: int = 10) -> DataFrame:
     """First n readings by sensor, time, then the other columns (nulls first)."""
-    return preview(readings, n, schemas.READING_COLUMNS)
+    rest = [c for c in schemas.READING_COLUMNS if c not in schemas.READING_KEY]
+    return preview(readings, n, schemas.READING_KEY + rest)

@@ -58,3 +58,36 @@ def recent_jobs(spark: SparkSession, root: str) -> DataFrame:
     """The ten newest ledger rows by start time."""
     use_utc(spark)
     return ledger.recent_jobs(tables.job_ledger(spark, root))
+
+
+# Reference SQL (DuckDB, tables as views) stating what these jobs return.
+_LEDGER_COLUMNS_SQL = ("job_id, job_name, start_time, end_time, status, notes, error_message, "
+                       "rows_inserted, source_start_time, source_end_time")
+
+RECENT_JOBS_SQL = f"""
+SELECT {_LEDGER_COLUMNS_SQL} FROM job_ledger
+ORDER BY start_time DESC NULLS LAST, job_id NULLS FIRST, end_time DESC NULLS LAST,
+         job_name NULLS FIRST, status NULLS FIRST, notes NULLS FIRST, error_message NULLS FIRST,
+         rows_inserted NULLS FIRST, source_start_time NULLS FIRST, source_end_time NULLS FIRST
+LIMIT 10"""
+
+JOB_CURRENT_STATE_SQL = f"""
+SELECT {_LEDGER_COLUMNS_SQL} FROM job_ledger
+QUALIFY row_number() OVER (
+  PARTITION BY job_id
+  ORDER BY end_time IS NOT NULL DESC, end_time DESC, start_time DESC NULLS LAST,
+           coalesce(status <> 'RUNNING', true) DESC) = 1"""
+
+LEDGER_VALIDATION_SQL = """
+SELECT job_id, CASE WHEN job_id IS NULL THEN 'job_id' WHEN job_name IS NULL THEN 'job_name'
+                    WHEN start_time IS NULL THEN 'start_time' ELSE 'status' END AS reason
+FROM job_ledger
+WHERE job_id IS NULL OR job_name IS NULL OR start_time IS NULL OR status IS NULL"""
+
+START_JOB_TRACKING_SQL = """
+SELECT request_id,
+       coalesce(job_id, 'job_' || strftime(requested_at AT TIME ZONE 'UTC', '%Y%m%d_%H%M%S')) AS job_id,
+       job_name, requested_at AS start_time, NULL::TIMESTAMPTZ AS end_time, 'RUNNING' AS status,
+       notes, NULL::VARCHAR AS error_message, NULL::BIGINT AS rows_inserted,
+       NULL::TIMESTAMPTZ AS source_start_time, NULL::TIMESTAMPTZ AS source_end_time
+FROM run_requests WHERE length(trim(job_name)) > 0"""

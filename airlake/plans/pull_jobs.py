@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airlake import schemas
 from airlake.operators import pulls, readings
 from airlake.operators.joins import semi_join_checked
+from airlake.plans import sql_fragments as sql
 from airlake.plans.common import Run, backfill_rows, pages, stored, wide_catalog
 from airlake.sources import pages as page_source
 from airlake.sources import staging
@@ -152,3 +153,92 @@ def quota_report(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("responses"),
         F.count_if(F.col("status") == 429).alias("rate_limited"),
         F.min("quota_remaining").alias("min_remaining"))
+
+
+# Reference SQL (DuckDB, tables as views) stating what these jobs return.
+ACCEPTED_PAGES_SQL = "WITH" + sql.page_rules_sql("hours") + """
+SELECT response_id, sensor_id, page, n_results FROM outcome WHERE accepted"""
+
+PULL_REPORT_SQL = "WITH" + sql.page_rules_sql("hours") + """,
+all_pulls AS (
+  SELECT DISTINCT sensor_id, window_from, window_to FROM meta),
+per_pull AS (
+  SELECT sensor_id, window_from, window_to,
+         count(*) FILTER (WHERE accepted)::INTEGER AS pages_accepted,
+         coalesce(sum(n_results) FILTER (WHERE accepted), 0)::BIGINT AS records,
+         max(page) FILTER (WHERE accepted) AS last_page,
+         max(page) FILTER (WHERE stops) AS stop_page
+  FROM outcome GROUP BY ALL)
+SELECT a.sensor_id, a.window_from, a.window_to,
+       coalesce(p.pages_accepted, 0) AS pages_accepted, coalesce(p.records, 0) AS records,
+       CASE WHEN coalesce(p.pages_accepted, 0) >= 100 THEN 'page_cap'
+            WHEN st.page IS NULL THEN 'missing_page'
+            WHEN st.status <> 200 THEN 'http_error'
+            WHEN st.n_results IS NULL THEN 'bad_body'
+            ELSE 'exhausted' END AS stop_reason,
+       CASE WHEN coalesce(p.pages_accepted, 0) < 100 AND st.page IS NOT NULL THEN st.status
+            ELSE la.status END AS last_status,
+       CASE WHEN coalesce(p.pages_accepted, 0) < 100 AND st.page IS NOT NULL
+            THEN st.quota_remaining ELSE la.quota_remaining END AS quota_remaining
+FROM all_pulls a
+LEFT JOIN per_pull p ON a.sensor_id IS NOT DISTINCT FROM p.sensor_id
+     AND a.window_from IS NOT DISTINCT FROM p.window_from AND a.window_to IS NOT DISTINCT FROM p.window_to
+LEFT JOIN outcome st ON st.stops AND a.sensor_id IS NOT DISTINCT FROM st.sensor_id
+     AND a.window_from IS NOT DISTINCT FROM st.window_from AND a.window_to IS NOT DISTINCT FROM st.window_to
+LEFT JOIN outcome la ON la.accepted AND la.page = p.last_page
+     AND a.sensor_id IS NOT DISTINCT FROM la.sensor_id
+     AND a.window_from IS NOT DISTINCT FROM la.window_from AND a.window_to IS NOT DISTINCT FROM la.window_to"""
+
+FLATTEN_HOURLY_SQL = "WITH" + sql.readings_sql("hours") + f"""
+SELECT {sql.READING_COLUMNS_SQL} FROM readings"""
+
+RAW_MEASUREMENTS_SQL = "WITH" + sql.readings_sql("measurements") + f"""
+SELECT {sql.READING_COLUMNS_SQL} FROM readings"""
+
+READINGS_IN_RANGE_SQL = "WITH" + sql.readings_sql("hours") + f"""
+SELECT {sql.READING_COLUMNS_SQL} FROM readings
+WHERE datetime_from_utc BETWEEN TIMESTAMPTZ '2024-01-01 00:00:00+00'
+                            AND TIMESTAMPTZ '2024-12-31 23:59:59+00'"""
+
+HOURLY_BACKFILL_SQL = "WITH" + sql.backfill_sql() + f"""
+SELECT {sql.READING_COLUMNS_SQL} FROM backfill"""
+
+TRIAL_FIRST_FIVE_SQL = "WITH" + sql.backfill_sql() + f"""
+SELECT {sql.READING_COLUMNS_SQL} FROM backfill
+WHERE sensor_id IN (SELECT DISTINCT sensor_id FROM catalog ORDER BY sensor_id LIMIT 5)"""
+
+UNION_BATCHES_SQL = "WITH" + sql.readings_sql("hours") + f"""
+SELECT {sql.READING_COLUMNS_SQL} FROM stored_readings
+UNION ALL SELECT {sql.READING_COLUMNS_SQL} FROM readings"""
+
+FIRST_MEASUREMENTS_SQL = "WITH" + sql.readings_sql("measurements") + """
+SELECT sensor_id, rank::INTEGER AS rank, datetime_from_utc, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY sensor_id
+                               ORDER BY datetime_from_utc, value NULLS FIRST) AS rank
+  FROM readings WHERE datetime_from_utc IS NOT NULL) WHERE rank <= 100"""
+
+PAGE_RESULT_COUNTS_SQL = f"""
+SELECT response_id, endpoint, sensor_id, page, status, {sql.RESULT_COUNT_SQL} AS n_results
+FROM landed_pages"""
+
+MALFORMED_PAGES_SQL = f"""
+SELECT response_id, endpoint, sensor_id, page, coalesce(length(body), 0)::INTEGER AS body_chars
+FROM landed_pages WHERE status = 200 AND {sql.RESULT_COUNT_SQL} IS NULL"""
+
+REFETCHED_PAGES_SQL = """
+SELECT endpoint, sensor_id, window_from, window_to, page, count(*) AS landings,
+       arg_max(response_id, (fetched_at, response_id)) AS final_response_id,
+       arg_max(status, (fetched_at, response_id)) AS final_status
+FROM (SELECT *, coalesce(request['datetime_from'], request['date_from']) AS window_from,
+             coalesce(request['datetime_to'], request['date_to']) AS window_to
+      FROM landed_pages WHERE endpoint IN ('hours', 'measurements'))
+GROUP BY ALL HAVING count(*) > 1"""
+
+HTTP_STATUS_SUMMARY_SQL = """
+SELECT endpoint, status, count(*) AS responses, count(DISTINCT sensor_id) AS sensors
+FROM landed_pages GROUP BY ALL"""
+
+QUOTA_REPORT_SQL = """
+SELECT date_trunc('hour', fetched_at) AS hour_utc, count(*) AS responses,
+       count(*) FILTER (WHERE status = 429) AS rate_limited, min(quota_remaining) AS min_remaining
+FROM landed_pages GROUP BY ALL"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airlake.operators import approx, coverage, quality, readings
+from airlake.plans import sql_fragments as sql
 from airlake.plans.common import backfill_rows, pages, stored, wide_catalog
 
 
@@ -109,3 +110,116 @@ def approx_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_measurement_sensors(spark: SparkSession, root: str) -> DataFrame:
     """The ten sensors with most raw measurements, with their counts."""
     return approx.approx_top_sensors(readings.raw_measurements(pages(spark, root)))
+
+
+# Reference SQL (DuckDB, tables as views) stating what these jobs return.
+COVERAGE_REPORT_SQL = "WITH" + sql.backfill_sql() + """
+SELECT sensor_id, count(datetime_from_local) AS observations, 83999::BIGINT AS max_expected,
+       count(datetime_from_local) / 83999.0 * 100 AS presence_pct
+FROM backfill GROUP BY sensor_id"""
+
+COVERAGE_REPORT_TIGHT_SQL = "WITH" + sql.backfill_sql(sql.TIGHT_CATALOG_SQL) + """
+SELECT sensor_id, count(datetime_from_local) AS observations, 83999::BIGINT AS max_expected,
+       count(datetime_from_local) / 83999.0 * 100 AS presence_pct
+FROM backfill GROUP BY sensor_id"""
+
+COVERAGE_BY_MONTH_SQL = "WITH" + sql.backfill_sql() + """
+SELECT sensor_id, month_utc, observations, hours_in_month,
+       observations / hours_in_month::DOUBLE * 100 AS presence_pct
+FROM (SELECT sensor_id, date_trunc('month', datetime_from_utc) AS month_utc,
+             count(datetime_from_local) AS observations,
+             (epoch(date_trunc('month', datetime_from_utc) + INTERVAL 1 MONTH)
+              - epoch(date_trunc('month', datetime_from_utc)))::BIGINT // 3600 AS hours_in_month
+      FROM backfill GROUP BY ALL)"""
+
+LOCATION_COVERAGE_SQL = "WITH" + sql.backfill_sql() + """,
+cov AS (SELECT sensor_id, count(datetime_from_local) AS observations FROM backfill GROUP BY 1),
+pairs AS (SELECT DISTINCT sensor_id, location_id FROM catalog)
+SELECT location_id, count(DISTINCT cov.sensor_id) AS n_sensors,
+       sum(observations)::BIGINT AS observations,
+       sum(observations) / (count(DISTINCT cov.sensor_id) * 83999.0) * 100 AS presence_pct
+FROM cov JOIN pairs USING (sensor_id) GROUP BY location_id"""
+
+MISSING_HOUR_GAPS_SQL = "WITH" + sql.backfill_sql() + """,
+hours AS (SELECT DISTINCT sensor_id, date_trunc('hour', datetime_from_utc) AS hour FROM backfill),
+steps AS (SELECT sensor_id, hour,
+                 lead(hour) OVER (PARTITION BY sensor_id ORDER BY hour) AS next_hour FROM hours)
+SELECT sensor_id, hour + INTERVAL 1 HOUR AS gap_start,
+       ((epoch(next_hour) - epoch(hour)) // 3600 - 1)::BIGINT AS gap_hours
+FROM steps WHERE next_hour > hour + INTERVAL 1 HOUR"""
+
+RECORDS_PER_SENSOR_SQL = "WITH" + sql.backfill_sql() + """
+SELECT sensor_id, count(*) AS count_records FROM backfill GROUP BY 1 ORDER BY 1"""
+
+DATASET_SHAPE_SQL = "WITH" + sql.backfill_sql() + """
+SELECT count(*) AS n_rows, 9 AS n_columns FROM backfill"""
+
+TOP_SENSORS_SQL = """
+SELECT row_number() OVER (ORDER BY count_records DESC, sensor_id)::INTEGER AS rank,
+       sensor_id, count_records
+FROM (SELECT sensor_id, count(*) AS count_records FROM stored_readings GROUP BY 1)
+ORDER BY count_records DESC, sensor_id LIMIT 10"""
+
+TABLE_PREVIEW_SQL = f"""
+SELECT {sql.READING_COLUMNS_SQL} FROM stored_readings
+ORDER BY sensor_id NULLS FIRST, datetime_from_utc NULLS FIRST, value NULLS FIRST,
+         units NULLS FIRST, pollutant NULLS FIRST, datetime_from_local NULLS FIRST,
+         datetime_to_utc NULLS FIRST, datetime_to_local NULLS FIRST, coverage_pct NULLS FIRST
+LIMIT 10"""
+
+DAILY_SENSOR_MEANS_SQL = "WITH" + sql.readings_sql("hours") + """
+SELECT sensor_id, (datetime_from_utc AT TIME ZONE 'UTC')::DATE AS day,
+       avg(value) AS mean_value, count(value) AS n_values
+FROM readings WHERE datetime_from_utc IS NOT NULL GROUP BY ALL"""
+
+HOURLY_MEAN_FROM_MEASUREMENTS_SQL = "WITH" + sql.readings_sql("measurements") + """
+SELECT sensor_id, date_trunc('hour', datetime_from_utc) AS hour_utc,
+       avg(value) AS mean_value, count(value) AS n_values
+FROM readings WHERE datetime_from_utc IS NOT NULL GROUP BY ALL"""
+
+VALUE_QUALITY_SUMMARY_SQL = "WITH" + sql.readings_sql("hours") + """
+SELECT sensor_id, count(*) AS rows, count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(*) FILTER (WHERE value < 0) AS negative_values,
+       count(*) FILTER (WHERE value = -999) AS sentinel_values,
+       count(*) FILTER (WHERE datetime_from_utc IS NULL) AS null_times
+FROM readings GROUP BY 1"""
+
+UNIT_INVENTORY_SQL = "WITH" + sql.readings_sql("hours") + """
+SELECT pollutant, units, count(*) AS rows, count(DISTINCT sensor_id) AS sensors
+FROM readings GROUP BY ALL"""
+
+DST_REPEATED_LOCAL_HOURS_SQL = "WITH" + sql.readings_sql("hours") + """
+SELECT sensor_id, left(datetime_from_local, 19) AS local_wall,
+       count(DISTINCT datetime_from_utc) AS n_instants
+FROM readings WHERE datetime_from_local IS NOT NULL AND datetime_from_utc IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT datetime_from_utc) > 1"""
+
+DUPLICATE_READING_KEYS_SQL = f"""
+SELECT sensor_id, datetime_from_utc, count(*) AS n_rows,
+       count(DISTINCT ({sql.READING_COLUMNS_SQL})) = 1 AS exact
+FROM stored_readings WHERE datetime_from_utc IS NOT NULL
+GROUP BY ALL HAVING count(*) > 1"""
+
+REVISED_VALUES_SQL = "WITH" + sql.readings_sql("hours") + """,
+s AS (SELECT sensor_id, datetime_from_utc, list_sort(list_distinct(list(value))) AS vals,
+             min(value) AS mn, max(value) AS mx
+      FROM stored_readings WHERE datetime_from_utc IS NOT NULL GROUP BY ALL),
+l AS (SELECT sensor_id, datetime_from_utc, list_sort(list_distinct(list(value))) AS vals,
+             min(value) AS mn, max(value) AS mx
+      FROM readings WHERE datetime_from_utc IS NOT NULL GROUP BY ALL)
+SELECT s.sensor_id, s.datetime_from_utc, s.mn AS stored_min, s.mx AS stored_max,
+       l.mn AS landed_min, l.mx AS landed_max
+FROM s JOIN l USING (sensor_id, datetime_from_utc) WHERE s.vals <> l.vals"""
+
+LATE_READINGS_SQL = "WITH" + sql.readings_sql("hours") + f""",
+marks AS (SELECT sensor_id, max(datetime_from_utc) AS mark FROM stored_readings
+          WHERE datetime_from_utc IS NOT NULL GROUP BY 1)
+SELECT {sql.READING_COLUMNS_SQL} FROM readings r
+WHERE r.datetime_from_utc IS NOT NULL
+  AND r.datetime_from_utc <= (SELECT mark FROM marks m WHERE m.sensor_id = r.sensor_id)
+  AND NOT EXISTS (SELECT 1 FROM stored_readings s WHERE s.sensor_id = r.sensor_id
+                  AND s.datetime_from_utc = r.datetime_from_utc)"""
+
+APPROX_DISTINCT_HOURS_SQL = "WITH" + sql.readings_sql("hours") + """
+SELECT sensor_id, count(DISTINCT datetime_from_utc) AS distinct_hours
+FROM readings WHERE datetime_from_utc IS NOT NULL GROUP BY 1"""
