@@ -59,19 +59,20 @@ def _is_bad(status: Column, n_results: Column) -> Column:
     return ~F.coalesce(ok, F.lit(False))
 
 
-def page_outcomes(pages: DataFrame, endpoint: str = "hours",
-                  result_type: str = schemas.MEASUREMENT_RESULT,
-                  max_pages: int = MAX_PAGES) -> DataFrame:
-    """One row per landed page of an endpoint (latest landing), with its outcome.
-
-    Columns: the pull key, ``page``, ``response_id``, ``status``,
-    ``quota_remaining``, ``fetched_at``, ``n_results``, ``accepted`` (the page is
-    part of the accepted prefix) and ``stops`` (the page that ended the pull).
-    """
-    meta = (with_pull_window(for_endpoint(pages, endpoint))
+def page_meta(pages: DataFrame, endpoint: str = "hours",
+              result_type: str = schemas.MEASUREMENT_RESULT) -> DataFrame:
+    """Landed pages of an endpoint reduced to metadata: the body becomes a result count."""
+    return (with_pull_window(for_endpoint(pages, endpoint))
             .select(*PULL_KEYS, "page", "response_id", "status", "quota_remaining",
                     "fetched_at", result_count(F.col("body"), result_type).alias("n_results")))
 
+
+def outcomes_of(meta: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """Latest landing of each page of :func:`page_meta` rows, with its outcome.
+
+    Adds ``accepted`` (the page is part of the accepted prefix) and ``stops``
+    (the page that ended the pull).
+    """
     by_landing = Window.partitionBy(*PULL_KEYS).orderBy(
         F.col("page"), F.col("fetched_at").desc(), F.col("response_id").desc())
     latest = (meta.withColumn("_prev_page", F.lag("page").over(by_landing))
@@ -92,6 +93,17 @@ def page_outcomes(pages: DataFrame, endpoint: str = "hours",
             .withColumn("stops", contiguous & (bad == 1) & (bad_before == 0)))
 
 
+def page_outcomes(pages: DataFrame, endpoint: str = "hours",
+                  result_type: str = schemas.MEASUREMENT_RESULT,
+                  max_pages: int = MAX_PAGES) -> DataFrame:
+    """One row per landed page of an endpoint (latest landing), with its outcome.
+
+    Columns: the pull key, ``page``, ``response_id``, ``status``,
+    ``quota_remaining``, ``fetched_at``, ``n_results``, ``accepted`` and ``stops``.
+    """
+    return outcomes_of(page_meta(pages, endpoint, result_type), max_pages)
+
+
 def accepted_pages(pages: DataFrame, endpoint: str = "hours",
                    max_pages: int = MAX_PAGES) -> DataFrame:
     """The pages a pull accepts: ``response_id, sensor_id, page, n_results``."""
@@ -107,7 +119,11 @@ def pull_report(pages: DataFrame, endpoint: str = "hours",
     ``last_status`` and ``quota_remaining`` are those of the page that stopped
     the pull, else of the last accepted page.
     """
-    outcomes = page_outcomes(pages, endpoint, max_pages=max_pages)
+    return report_of(page_outcomes(pages, endpoint, max_pages=max_pages), max_pages)
+
+
+def report_of(outcomes: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """The pull report of :func:`outcomes_of` rows, one row per pull."""
     stop = F.max(F.when(F.col("stops"), F.struct(
         F.col("status"), F.col("n_results"), F.col("quota_remaining"))))
     last = F.max(F.when(F.col("accepted"), F.struct(

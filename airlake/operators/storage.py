@@ -10,6 +10,7 @@ a Parquet append or overwrite is not atomic.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,3 +128,53 @@ def append_new(spark: SparkSession, batch: DataFrame, table: str, work_dir: str,
                          F.min("datetime_from_utc").alias("lo"),
                          F.max("datetime_from_utc").alias("hi")).first()
     return AppendResult(appended, int(stats["n"]), stats["lo"], stats["hi"])
+
+
+def key_bucket(key: list[str], buckets: int):
+    """A stable bucket number of a key, for partitioning keyed tables."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+
+
+def _null_safe(left: DataFrame, right: DataFrame, key: list[str]):
+    return [left[k].eqNullSafe(right[k]) for k in key]
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet folder at ``path``, or None when nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return None
+        raise
+
+
+def upsert(spark: SparkSession, path: str, updates: DataFrame, key: list[str],
+           replace_keys: DataFrame | None = None, buckets: int = 64) -> None:
+    """Replace the rows of a keyed Parquet table whose key is in ``replace_keys``.
+
+    ``replace_keys`` defaults to the keys of ``updates``; all stored rows with
+    one of those keys are replaced by the ``updates`` rows (so one key may
+    hold several rows). The table is partitioned by a bucket of the key:
+    only touched buckets are read and rewritten, via a staging folder and a
+    dynamic partition overwrite (a Parquet folder cannot overwrite itself).
+    """
+    bucket = key_bucket(key, buckets)
+    updates = updates.withColumn("_bucket", bucket)
+    keys = (replace_keys if replace_keys is not None else updates).select(*key).distinct()
+    keys = keys.withColumn("_bucket", bucket)
+    current = read_if_exists(spark, path)
+    if current is None:
+        updates.write.mode("overwrite").partitionBy("_bucket").parquet(path)
+        return
+    touched = [r["_bucket"] for r in keys.select("_bucket").distinct().collect()]
+    old = current.where(F.col("_bucket").isin(touched))
+    kept = old.join(F.broadcast(keys), _null_safe(old, keys, key + ["_bucket"]), "left_anti")
+    merged = materialize(kept.unionByName(updates.select(*current.columns)),
+                         f"{path}_staging/{uuid.uuid4().hex}")
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        merged.write.mode("overwrite").partitionBy("_bucket").parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
