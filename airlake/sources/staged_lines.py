@@ -108,7 +108,7 @@ def typed_records(records: DataFrame) -> DataFrame:
     """
     fields = split_fields(F.col("record"))
     rows = records.select("file_name", "start_line", fields.alias("_f"))
-    raw = {name: unquote(F.col("_f")[i]) for i, name in enumerate(schemas.READING_COLUMNS)}
+    raw = {name: unquote(F.get(F.col("_f"), i)) for i, name in enumerate(schemas.READING_COLUMNS)}
     parsed = {
         "sensor_id": raw["sensor_id"].try_cast("bigint"),
         "value": raw["value"].try_cast("double"),

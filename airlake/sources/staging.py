@@ -2,9 +2,10 @@
 
 CSV options are chosen so that a write followed by a read gives back the
 same rows: doubled quotes as the escape, multi-line records, no trimming of
-outer spaces, timestamps with microseconds and an offset, and an explicit
-schema whose column names must match the header (a file whose header
-differs fails the read instead of binding columns by position).
+outer spaces, a backslash-N marker for null (so that a null and an empty text stay
+apart), timestamps with microseconds and an offset, and an explicit schema
+whose column names must match the header (a file whose header differs fails
+the read instead of binding columns by position).
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
     "timestampFormat": _TIMESTAMP_FORMAT,
 }
 
