@@ -116,10 +116,13 @@ def append_new(spark: SparkSession, batch: DataFrame, table: str, work_dir: str,
                columns: list[str] = schemas.READING_COLUMNS) -> AppendResult:
     """Append to ``table`` only rows whose key is not stored yet.
 
-    Null-key rows are written to ``{work_dir}/set_aside``; the new rows to
-    ``{work_dir}/appended`` before they are appended. Running it again with
-    the same batch appends nothing.
+    The batch is first written to ``{work_dir}/batch`` (so that its plan,
+    often a JSON parse, runs once for both outputs and a lost executor
+    recomputes from files). Null-key rows are written to
+    ``{work_dir}/set_aside``; the new rows to ``{work_dir}/appended`` before
+    they are appended. Running it again with the same batch appends nothing.
     """
+    batch = materialize(batch.select(*columns), f"{work_dir}/batch")
     fresh, set_aside = new_rows(batch, spark.table(table), key, columns)
     set_aside.write.mode("overwrite").parquet(f"{work_dir}/set_aside")
     appended = materialize(fresh, f"{work_dir}/appended")

@@ -32,9 +32,17 @@ class LoadResult:
     rows_loaded: int
 
 
-def staged_good_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(good typed records, bad records with reason, per-file header check)."""
+def staged_good_rows(spark: SparkSession, root: str, run: Run | None = None
+                     ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(good typed records, bad records with reason, per-file header check).
+
+    With a ``run``, the parsed records and header checks are written to the
+    run's folder once and read back, so each output does not parse again.
+    """
     typed, headers = staged_lines.parse_staged(tables.staged_csv(spark, root))
+    if run is not None:
+        typed = storage.materialize(typed, run.path("parsed/records"))
+        headers = storage.materialize(headers, run.path("parsed/headers"))
     good = typed.where(F.col("header_ok") & F.col("reason").isNull()).select(
         *schemas.READING_COLUMNS)
     bad = typed.where(~F.col("header_ok") | F.col("reason").isNotNull()).select(
@@ -50,7 +58,7 @@ def bulk_load(spark: SparkSession, root: str, run: Run, table: str = "readings")
     and the records of files whose header is not the nine reading columns
     are written to the run's quarantine folder with file name and reason.
     """
-    good, bad, headers = staged_good_rows(spark, root)
+    good, bad, headers = staged_good_rows(spark, root, run)
     bad.write.mode("overwrite").parquet(run.path("quarantine/records"))
     (headers.where(~F.col("header_ok"))
      .select("file_name", F.lit("bad_header").alias("reason"))
@@ -83,7 +91,7 @@ def append_staged_readings(spark: SparkSession, root: str) -> DataFrame:
     """Append only new readings from the staged CSV files to the stored table."""
     run = Run(spark, "append_staged_readings")
     table = run.copy_table(stored(spark, root), "readings")
-    good, _, _ = staged_good_rows(spark, root)
+    good, _, _ = staged_good_rows(spark, root, run)
     return storage.append_new(spark, good, table, run.path("append")).appended
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import tempfile
 from collections import Counter
 
 import duckdb
@@ -13,8 +14,15 @@ PROJECT_TABLES = ("landed_pages", "stored_readings", "job_ledger", "run_requests
 
 
 def duckdb_for(folder: str) -> duckdb.DuckDBPyConnection:
+    """An in-memory DuckDB with the project tables of ``folder`` as views.
+
+    Spill files go to a fresh folder under the system temp folder, capped, so
+    that a runaway query fails instead of filling the disk.
+    """
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET temp_directory = '{tempfile.mkdtemp(prefix='airlake-duck-')}'")
+    con.execute("SET max_temp_directory_size = '2GB'")
     for name in PROJECT_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
