@@ -25,10 +25,22 @@ def test_no_python_evaluation_in_flatten_or_coverage(spark, sf_small):
 
 
 def test_pull_rules_need_one_exchange(spark, sf_small):
-    plan = _plan(readings.flatten_hourly(tables.landed_pages(spark, sf_small)))
+    scan = tables.read_table(spark, sf_small, tables.LANDED_PAGES)
+    plan = _plan(readings.flatten_hourly(scan))
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_small_scans_are_spread_and_large_ones_kept(spark, sf_small):
+    cores = spark.sparkContext.defaultParallelism
+    scan = tables.read_table(spark, sf_small, tables.LANDED_PAGES)
+    spread = tables.spread_small_scan(scan.coalesce(1), "response_id")
+    assert spread.rdd.getNumPartitions() == cores
+    ids = sorted(r[0] for r in spread.select("response_id", "body").collect())
+    assert ids == sorted(r[0] for r in scan.select("response_id").collect())
+    wide = scan.repartition(cores + 1)
+    assert tables.spread_small_scan(wide, "response_id") is wide
+
+
 def test_catalog_semi_join_is_broadcast_before_parsing(spark, sf_small):
     pages = tables.landed_pages(spark, sf_small)
     sensors = catalog.sensor_catalog(catalog.filter_bbox(catalog.locations(pages)))
