@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``small`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The rows are counted first; a larger input is returned as it is and the
+    join it takes part in shuffles.
+    """
+    return F.broadcast(small) if small.count() <= max_rows else small
+
+
 def semi_join_checked(big: DataFrame, keys: DataFrame, on: list[str],
                       max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``big`` restricted to rows whose ``on`` columns appear in ``keys``.
@@ -20,6 +29,4 @@ def semi_join_checked(big: DataFrame, keys: DataFrame, on: list[str],
     that bound the join is an ordinary shuffled semi-join.
     """
     distinct_keys = keys.select(*on).distinct()
-    if distinct_keys.count() <= max_rows:
-        return big.join(F.broadcast(distinct_keys), on, "left_semi")
-    return big.join(distinct_keys, on, "left_semi")
+    return big.join(broadcast_if_small(distinct_keys, max_rows), on, "left_semi")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airlake import schemas
+from airlake.operators.joins import broadcast_if_small
 
 
 def ddl(schema: T.StructType) -> str:
@@ -172,7 +173,7 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, key: list[str],
         return
     touched = [r["_bucket"] for r in keys.select("_bucket").distinct().collect()]
     old = current.where(F.col("_bucket").isin(touched))
-    kept = old.join(F.broadcast(keys), _null_safe(old, keys, key + ["_bucket"]), "left_anti")
+    kept = old.join(broadcast_if_small(keys), _null_safe(old, keys, key + ["_bucket"]), "left_anti")
     merged = materialize(kept.unionByName(updates.select(*current.columns)),
                          f"{path}_staging/{uuid.uuid4().hex}")
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")

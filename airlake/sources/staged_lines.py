@@ -29,6 +29,10 @@ from airlake import schemas
 
 CHUNK_LINES = 100_000
 
+# Longest record assembled; a reading record is one line unless a quoted
+# field holds line breaks.
+MAX_RECORD_LINES = 1_000
+
 HEADER = ",".join(schemas.READING_COLUMNS)
 
 # A field after the comma that precedes it: a quoted string or unquoted text.
@@ -44,11 +48,16 @@ def clean_lines(lines: DataFrame) -> DataFrame:
                         F.regexp_replace("line", "\r$", "").alias("line"))
 
 
-def logical_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+def logical_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES,
+                    max_record_lines: int = MAX_RECORD_LINES) -> DataFrame:
     """One row per CSV record: ``file_name, start_line, n_lines, record``.
 
     ``lines`` are cleaned physical lines (see :func:`clean_lines`). The header
-    line is a record like any other (``start_line`` 1).
+    line is a record like any other (``start_line`` 1). A record of more
+    than ``max_record_lines`` lines (an unclosed quote runs to the end of its
+    file) keeps its exact ``n_lines`` but a null ``record``: only its first
+    lines are ever buffered, so such a record never gathers a file in one
+    task.
     """
     quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
     base = lines.select("file_name", "line_no", "line",
@@ -78,12 +87,15 @@ def logical_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFra
     assigned = (marked.join(carried, ["file_name", "_chunk"])
                 .withColumn("start_line", F.coalesce("_start_here", "_carried")))
 
+    offset = F.col("line_no") - F.col("start_line")
+    kept_line = F.when(offset < max_record_lines, F.struct("line_no", "line"))
     grouped = assigned.groupBy("file_name", "start_line").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_parts"))
+        F.sort_array(F.collect_list(kept_line)).alias("_parts"))
+    record = F.array_join(F.transform("_parts", lambda p: p.getField("line")), "\n")
     return grouped.select(
         "file_name", "start_line", "n_lines",
-        F.array_join(F.transform("_parts", lambda p: p.getField("line")), "\n").alias("record"))
+        F.when(F.col("n_lines") <= max_record_lines, record).alias("record"))
 
 
 def split_fields(record):
@@ -103,8 +115,9 @@ def typed_records(records: DataFrame) -> DataFrame:
     """Records (other than headers) split and typed, with a reason when bad.
 
     Columns: ``file_name, start_line``, the nine reading columns, and
-    ``reason``: null for a good record, else ``field_count`` or the name of
-    the first column that does not parse.
+    ``reason``: null for a good record, else ``record_too_long`` (see
+    :func:`logical_records`), ``field_count`` or the name of the first column
+    that does not parse.
     """
     fields = split_fields(F.col("record"))
     rows = records.select("file_name", "start_line", fields.alias("_f"))
@@ -120,7 +133,8 @@ def typed_records(records: DataFrame) -> DataFrame:
         "datetime_to_local": raw["datetime_to_local"],
         "coverage_pct": raw["coverage_pct"].try_cast("double"),
     }
-    checks = [F.when(F.size("_f") != len(schemas.READING_COLUMNS), F.lit("field_count"))]
+    checks = [F.when(F.col("_f").isNull(), F.lit("record_too_long")),
+              F.when(F.size("_f") != len(schemas.READING_COLUMNS), F.lit("field_count"))]
     for name in ("sensor_id", "value", "datetime_from_utc", "datetime_to_utc", "coverage_pct"):
         checks.append(F.when(raw[name].isNotNull() & parsed[name].isNull(), F.lit(name)))
     return rows.select("file_name", "start_line",

@@ -125,6 +125,22 @@ def test_record_spanning_a_chunk_boundary(spark):
     assert got[4][0] == 1
 
 
+def test_unclosed_quote_is_one_bad_record_with_its_whole_length(spark):
+    good = '2,1.0,u,p,2024-01-01 00:00:00+00:00,L,,L,1.0'
+    lines = [staged_lines.HEADER, good, '3,1.0,"never closed,p,2024-01-01 00:00:00+00:00,L,,L,1.0']
+    lines += [good] * 25
+    cleaned = staged_lines.clean_lines(_lines(spark, lines))
+    records = staged_lines.logical_records(cleaned, chunk_lines=4, max_record_lines=10).collect()
+    got = {r["start_line"]: (r["n_lines"], r["record"]) for r in records}
+    assert got[3] == (26, None)
+    assert got[2][1] == good
+    typed = staged_lines.typed_records(
+        staged_lines.logical_records(cleaned, chunk_lines=4, max_record_lines=10)
+        .where("start_line > 1")).collect()
+    reasons = {r["start_line"]: r["reason"] for r in typed}
+    assert reasons == {2: None, 3: "record_too_long"}
+
+
 def test_bad_header_rejects_the_file(spark):
     lines = ["sensor_id,value", "1,2.0"]
     typed, headers = staged_lines.parse_staged(_lines(spark, lines))
