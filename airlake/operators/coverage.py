@@ -73,7 +73,9 @@ def missing_hour_gaps(readings: DataFrame) -> DataFrame:
     """Runs of hours with no reading between each sensor's first and last hour.
 
     Hours are made distinct with an aggregate first, so the window that pairs
-    each hour with the next one sees at most one row per sensor hour.
+    each hour with the next one sees at most one row per sensor hour: its
+    largest partition is bounded by the hours in one sensor's span (84,000
+    for the backfill range), not by how many readings the sensor has.
     """
     hours = (readings.where(F.col("datetime_from_utc").isNotNull())
              .select("sensor_id", F.date_trunc("hour", "datetime_from_utc").alias("hour"))
