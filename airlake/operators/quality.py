@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlake import schemas
+from airlake.operators.joins import broadcast_if_small
 
 # Value the API uses for "no measurement".
 SENTINEL_VALUE = -999.0
@@ -90,7 +91,12 @@ def revised_values(stored: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def stored_marks(stored: DataFrame) -> DataFrame:
-    """Each sensor's mark: its latest stored non-null ``datetime_from_utc``."""
+    """Each sensor's mark: its latest stored non-null ``datetime_from_utc``.
+
+    One row per sensor; joined to readings it is broadcast after a size
+    check, so a sensor with a large share of the readings is not shuffled
+    into one task.
+    """
     return (stored.where(F.col("datetime_from_utc").isNotNull())
             .groupBy("sensor_id").agg(F.max("datetime_from_utc").alias("_mark")))
 
@@ -101,7 +107,7 @@ def latest_readings(readings: DataFrame, stored: DataFrame) -> DataFrame:
     Older readings missing from the table are skipped by design (see
     :func:`late_readings`); repeated readings stay.
     """
-    marked = readings.join(stored_marks(stored), "sensor_id", "left")
+    marked = readings.join(broadcast_if_small(stored_marks(stored)), "sensor_id", "left")
     keep = F.col("_mark").isNull() | (F.col("datetime_from_utc") > F.col("_mark"))
     return marked.where(keep).select(*schemas.READING_COLUMNS)
 
@@ -111,7 +117,7 @@ def late_readings(readings: DataFrame, stored: DataFrame) -> DataFrame:
 
     These are the gaps that only a full de-duplicating append fills.
     """
-    marked = readings.join(stored_marks(stored), "sensor_id", "inner")
+    marked = readings.join(broadcast_if_small(stored_marks(stored)), "sensor_id", "inner")
     older = marked.where(F.col("datetime_from_utc").isNotNull()
                          & (F.col("datetime_from_utc") <= F.col("_mark")))
     stored_keys = stored.select(*schemas.READING_KEY).where(
