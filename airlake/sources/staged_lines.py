@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlake import schemas
+from airlake.operators.joins import broadcast_if_small
 
 CHUNK_LINES = 100_000
 
@@ -160,5 +161,6 @@ def parse_staged(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     cleaned = clean_lines(lines)
     headers = file_headers(cleaned)
     records = logical_records(cleaned).where(F.col("start_line") > 1)
-    typed = typed_records(records).join(headers.select("file_name", "header_ok"), "file_name")
+    header_flags = broadcast_if_small(headers.select("file_name", "header_ok"))
+    typed = typed_records(records).join(header_flags, "file_name")
     return typed, headers
