@@ -6,11 +6,14 @@ DataFrame. Tokenizer files come from the folder that ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlake.llm.byte_bpe import Codec, Ranks, encode_documents
 from airlake.llm.token_counts import token_counts
 from airlake.llm.tokenizer_files import TokenizerFile
 from airlake.session import run_dir
@@ -35,3 +38,16 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
                           TokenizerFile.read(_tokenizer_path("byte_bpe_50k.json")),
                           run_dir(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def _round_trip_digests(codec: Codec, ids: np.ndarray, offsets: np.ndarray) -> tuple[int, str, str]:
+    decimal = " ".join(map(str, ids.tolist())).encode()
+    return len(ids), hashlib.sha256(decimal).hexdigest(), hashlib.sha256(codec.decode(ids)).hexdigest()
+
+
+def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's BPE ids, and the digest of what they decode to."""
+    with open(_tokenizer_path("byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = Ranks.parse(file.read())
+    return encode_documents(_table(spark, folder, "documents"), ranks, result=_round_trip_digests,
+                            columns="n_tokens long, ids_sha256 string, decoded_sha256 string")
