@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.llm.byte_bpe import Codec, Ranks, encode_documents
+from airlake.llm.language_id import fit_language_model, identify_languages
 from airlake.llm.token_counts import token_counts
 from airlake.llm.tokenizer_files import TokenizerFile
 from airlake.session import run_dir
@@ -51,3 +52,17 @@ def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
         ranks = Ranks.parse(file.read())
     return encode_documents(_table(spark, folder, "documents"), ranks, result=_round_trip_digests,
                             columns="n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def _held_out():
+    """A third of all documents, by their id, that no language model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, by a model that learnt from two thirds of them."""
+    docs = _table(spark, folder, "documents")
+    model = fit_language_model(docs.filter(~_held_out()))
+    found = identify_languages(docs, model, keep=["doc_id"])
+    return found.select("document.doc_id", "lang_pred", "score").select(
+        "doc_id", _held_out().alias("held_out"), "lang_pred", "score")
