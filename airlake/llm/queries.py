@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from airlake.llm.byte_bpe import Codec, Ranks, encode_documents
 from airlake.llm.language_id import fit_language_model, identify_languages
+from airlake.llm.secret_scan import fit_secret_network, scan_secrets
 from airlake.llm.token_counts import token_counts
 from airlake.llm.tokenizer_files import TokenizerFile
 from airlake.session import run_dir
@@ -66,3 +67,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     found = identify_languages(docs, model, keep=["doc_id"])
     return found.select("document.doc_id", "lang_pred", "score").select(
         "doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """How many secrets of each known format every document holds, and where all secrets lie."""
+    docs = _table(spark, folder, "documents")
+    found = scan_secrets(docs, fit_secret_network(docs), keep=["doc_id"])
+    known = F.filter("spans", lambda s: s["kind"] != "network")
+
+    def number(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def places(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "document.doc_id", number("assign"), number("access"), number("hex"),
+        F.sha2(places(known), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
