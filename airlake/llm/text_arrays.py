@@ -120,5 +120,5 @@ def shingles(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nda
     out = mix(total[starts] + _U(size))
     for i in np.flatnonzero((counts > 0) & (counts < size)):
         own = hashes[offsets[i]:offsets[i + 1]]
-        out[out_offsets[i]] = mix((own * weights[:len(own)]).sum(dtype=np.uint64) + _U(len(own)))
+        out[out_offsets[i]] = mix((own * weights[:len(own)]).sum(dtype=np.uint64, keepdims=True) + _U(len(own)))[0]
     return out, out_offsets
