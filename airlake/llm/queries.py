@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from airlake.llm.byte_bpe import Codec, Ranks, encode_documents
 from airlake.llm.language_id import fit_language_model, identify_languages
+from airlake.llm.packing import pack_documents
 from airlake.llm.secret_scan import fit_secret_network, scan_secrets
 from airlake.llm.token_counts import token_counts
 from airlake.llm.tokenizer_files import TokenizerFile
@@ -84,3 +85,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "document.doc_id", number("assign"), number("access"), number("hex"),
         F.sha2(places(known), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces in sequences of at most ``TOKEN_LIMIT`` tokens, with their checksums."""
+    pieces = pack_documents(_table(spark, folder, "documents"), capacity=TOKEN_LIMIT,
+                            tokenizer=TokenizerFile.read(_tokenizer_path("byte_bpe_50k.json")))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
