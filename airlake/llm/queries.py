@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from airlake.llm.byte_bpe import Codec, Ranks, encode_documents
 from airlake.llm.language_id import fit_language_model, identify_languages
+from airlake.llm.near_duplicates import near_duplicates
 from airlake.llm.packing import pack_documents
+from airlake.llm.repeated_passages import repeated_passages
 from airlake.llm.secret_scan import fit_secret_network, scan_secrets
 from airlake.llm.token_counts import token_counts
 from airlake.llm.tokenizer_files import TokenizerFile
@@ -93,3 +95,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
                             tokenizer=TokenizerFile.read(_tokenizer_path("byte_bpe_50k.json")))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates, and whether it is the one to keep."""
+    return near_duplicates(_table(spark, folder, "documents"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents repeat passages of each other."""
+    return repeated_passages(_table(spark, folder, "documents"))

@@ -24,18 +24,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(31))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, _U(base))
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
-_SEPARATOR = np.zeros(256, bool)
-_SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
+SEPARATOR = np.zeros(256, bool)
+SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[ord("A"):ord("Z") + 1] += _U(32)
-_CODE = mix(_LOWER + _U(1)) | _U(1)
-_BASE = 0x9E3779B97F4A7C15
+BYTE_CODES = mix(_LOWER + _U(1)) | _U(1)
+BASE = 0x9E3779B97F4A7C15
 
 
 def utf8_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +56,7 @@ def utf8_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _segment_words(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends and hashes of the words of one segment; ``breaks`` start a new text."""
-    inside = ~_SEPARATOR[data]
+    inside = ~SEPARATOR[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[0] = edge[-1] = True
     edge[breaks] = True
@@ -75,7 +75,7 @@ def _segment_words(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np
     letters = np.flatnonzero(inside)
     first = np.cumsum(lengths) - lengths
     place = np.arange(len(letters)) - np.repeat(first, lengths)
-    values = _CODE[data[letters]] * _powers(_BASE, int(lengths.max()))[place]
+    values = BYTE_CODES[data[letters]] * powers(BASE, int(lengths.max()))[place]
     return starts, ends, mix(np.add.reduceat(values, first) + lengths.astype(np.uint64))
 
 
@@ -85,7 +85,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     while low < len(data):
         high = min(low + SEGMENT_BYTES, len(data))
         while high < len(data):      # never cut a word
-            gap = np.flatnonzero(_SEPARATOR[data[high:high + SEGMENT_BYTES]])
+            gap = np.flatnonzero(SEPARATOR[data[high:high + SEGMENT_BYTES]])
             if len(gap):
                 high += int(gap[0])
                 break
@@ -112,7 +112,7 @@ def shingles(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nda
     out_offsets = np.concatenate([[0], np.cumsum(runs)])
     if not len(hashes):
         return np.zeros(0, np.uint64), out_offsets
-    weights = _powers(0xD6E8FEB86659FD93, size)
+    weights = powers(0xD6E8FEB86659FD93, size)
     total = np.zeros(len(hashes), np.uint64)
     for i in range(size):
         total[:len(hashes) - i] += hashes[i:] * weights[i]
