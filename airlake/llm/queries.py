@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from airlake.llm.byte_bpe import Codec, Ranks, encode_documents
 from airlake.llm.language_id import fit_language_model, identify_languages
 from airlake.llm.near_duplicates import near_duplicates
+from airlake.llm.neighbour_graph import nearest_neighbours
 from airlake.llm.packing import pack_documents
 from airlake.llm.repeated_passages import repeated_passages
 from airlake.llm.secret_scan import fit_secret_network, scan_secrets
@@ -105,3 +106,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Where documents repeat passages of each other."""
     return repeated_passages(_table(spark, folder, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth vector."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
