@@ -22,6 +22,7 @@ from airlake.llm.repeated_passages import repeated_passages
 from airlake.llm.secret_scan import fit_secret_network, scan_secrets
 from airlake.llm.token_counts import token_counts
 from airlake.llm.tokenizer_files import TokenizerFile
+from airlake.llm.training_shards import write_training_shards
 from airlake.session import run_dir
 
 TOKEN_LIMIT = 1024
@@ -111,3 +112,10 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors to every twentieth vector."""
     return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def training_order(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents' token ids written as shards in training order; a row for each record."""
+    return write_training_shards(_table(spark, folder, "documents"),
+                                 TokenizerFile.read(_tokenizer_path("byte_bpe_50k.json")),
+                                 f"{run_dir(spark, 'training-order')}/shards")
