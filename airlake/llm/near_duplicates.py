@@ -81,7 +81,7 @@ def candidate_families(classes: DataFrame, work: Workspace) -> DataFrame:
         "class", F.shiftleft(F.col("coordinate").cast("long"), 32).bitwiseOR(
             F.col("value").cast("long").bitwiseAND(F.lit(0xFFFFFFFF))).alias("posting"))
     shared = posted.groupBy("posting").agg(F.count("*").alias("classes")).filter("classes > 1")
-    found = posted.join(shared, "posting")
+    found = posted.join(shared.hint("merge"), "posting")
     rarest = Window.partitionBy("class").orderBy("classes", "posting")
     found = found.withColumn("place", F.row_number().over(rarest)).withColumn(
         "n", F.count("*").over(Window.partitionBy("class")))
@@ -176,7 +176,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sizes = families.groupBy(F.col("component").alias("family")).agg(
         F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_CLASSES)).cast("int").alias("blocks"))
     wanted = families.select("id", F.col("node").alias("class"), F.col("component").alias("family")).join(sizes, "family")
-    full = (wanted.join(texts, "id").select("id", "class", "text", "family", "blocks")
+    full = (wanted.hint("merge").join(texts, "id").select("id", "class", "text", "family", "blocks")
             .mapInArrow(_full_sets, "class long, family long, blocks int, shingles binary"))
     block = F.pmod(F.hash("class"), F.col("blocks"))
     others = F.transform(F.sequence(F.lit(0), F.greatest("blocks", F.lit(2)) - 1), lambda o: F.struct(

@@ -86,7 +86,7 @@ def _passages(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> Da
     found = docs.select(_key(id_col, text_col).alias("key"), F.col(text_col).alias("text")).mapInArrow(
         _chunk_rows, "key long, digest long, place long, words int")
     shared = found.groupBy("digest").agg(F.min("key").alias("first"), F.max("key").alias("last"))
-    repeated = found.join(shared.filter("first < last").select("digest", "first"), "digest").select(
+    repeated = found.join(shared.filter("first < last").select("digest", "first").hint("merge"), "digest").select(
         "key", F.shiftright("place", 32).alias("start"), F.col("place").bitwiseAND(F.lit(2**32 - 1)).alias("end"),
         "words", (F.col("key") == F.col("first")).alias("kept")).distinct()
     order = Window.partitionBy("key").orderBy("start")
@@ -120,7 +120,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     spans = _passages(docs, id_col, text_col, min_words).filter(~F.col("kept")).groupBy(
         F.col("key").alias("__key")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("__spans"))
-    joined = docs.withColumn("__key", _key(id_col, text_col)).join(spans, "__key", "left")
+    joined = docs.withColumn("__key", _key(id_col, text_col)).join(spans.hint("merge"), "__key", "left")
     zero, text = F.array(F.lit(0).cast("long")), F.col(text_col)
     between = F.arrays_zip(F.concat(zero, F.col("__spans.end")).alias("low"),
                            F.concat(F.col("__spans.start"), F.array(F.length(text).cast("long"))).alias("high"))

@@ -41,7 +41,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every group of near duplicates. Documents without an id stay."""
     copies = near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
