@@ -150,10 +150,10 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     chance = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, share / n))])
     sample = rows.filter(F.rand(0) < chance[F.col("lang")]).limit(2 * sample_rows).toArrow()
     blank = LanguageModel(languages, np.zeros((FEATURES, len(languages))), idf)
-    pairs = sorted(zip(sample["text"].to_pylist(), sample["lang"].to_pylist()))
-    vectors = [blank.vector(text) for text, _ in pairs]
-    labels = np.array([languages.index(lang) for _, lang in pairs])
-    aside = np.random.default_rng(1).random(len(pairs)) < 0.2
+    labels = np.array([languages.index(lang.as_py()) for lang in sample["lang"]], int)
+    vectors = [(found.astype(np.uint16), values.astype(np.float32))     # six bytes for each feature
+               for found, values in (blank.vector(text.as_py()) for text in sample["text"])]
+    aside = np.random.default_rng(1).random(len(labels)) < 0.2
     weights = fit_weights([v for v, a in zip(vectors, aside) if not a], labels[~aside], len(languages))
     scores = np.array([values @ weights[found] for (found, values), a in zip(vectors, aside) if a])
     temperature = fit_temperature(scores, labels[aside]) if aside.any() else 1.0

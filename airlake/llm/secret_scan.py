@@ -117,9 +117,12 @@ class Network:
         pooled = np.concatenate([active.max(1), active.mean(1), np.ones((len(codes), 1))], axis=1)
         return parts, active, top, pooled, pooled @ self.output
 
+    def scores(self, windows: list[bytes]) -> np.ndarray:
+        parts = [self.forward(_codes(windows[i:i + 256]))[-1] for i in range(0, len(windows), 256)]
+        return np.concatenate(parts)
+
     def probabilities(self, windows: list[bytes]) -> np.ndarray:
-        scores = [self.forward(_codes(windows[i:i + 512]))[-1] for i in range(0, len(windows), 512)]
-        return 1 / (1 + np.exp(-np.clip(np.concatenate(scores) * self.scale, -50, 50)))
+        return 1 / (1 + np.exp(-np.clip(self.scores(windows) * self.scale, -50, 50)))
 
     def gradients(self, codes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
         parts, active, top, pooled, score = self.forward(codes)
@@ -160,7 +163,7 @@ def train_network(windows: list[bytes], labels: np.ndarray, recall: float = 0.99
                 v += 0.001 * (g * g - v)
                 w -= 0.01 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
     held, truth = [w for w, a in zip(windows, aside) if a], labels[aside]
-    scores = network.forward(_codes(held))[-1]
+    scores = network.scores(held)
     scales = np.geomspace(0.05, 5, 60)
     losses = [np.logaddexp(0, -s * scores * (2 * truth - 1)).sum() for s in scales]
     network.scale = float(scales[int(np.argmin(losses))])
