@@ -1,10 +1,8 @@
 """Column expressions shared by the operators (all JVM-side built-ins)."""
 
 from airlake.functions.expressions import (
-    hours_between,
     job_id_for,
     label_date,
-    null_safe_key,
     parse_utc_literal,
     request_window,
     utc_instant,
@@ -12,10 +10,8 @@ from airlake.functions.expressions import (
 )
 
 __all__ = [
-    "hours_between",
     "job_id_for",
     "label_date",
-    "null_safe_key",
     "parse_utc_literal",
     "request_window",
     "utc_instant",

@@ -58,16 +58,6 @@ def whole_hours_between(start: datetime, end: datetime) -> int:
     return int((end - start).total_seconds() // 3600)
 
 
-def hours_between(start: Column, end: Column) -> Column:
-    """Whole hours between two timestamp columns."""
-    return F.floor((F.unix_seconds(end) - F.unix_seconds(start)) / F.lit(3600)).cast("bigint")
-
-
-def null_safe_key(*cols: str) -> Column:
-    """A struct of columns, usable as one grouping or ordering value."""
-    return F.struct(*[F.col(c) for c in cols])
-
-
 def parse_utc_literal(text: str) -> datetime:
     """A Python UTC datetime from ISO text with ``Z``."""
     return datetime.fromisoformat(text.replace("Z", "+00:00")).astimezone(timezone.utc)

@@ -31,11 +31,11 @@ def _null(name: str) -> Column:
 def start_rows(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(RUNNING ledger rows with their ``request_id``, rejected requests).
 
-    A request needs a ``job_name`` that is not blank. Its job id is the id the
+    A request needs a ``job_name`` with a character other than white space. Its job id is the id the
     caller chose, else ``job_`` and the UTC request second (two requests in
     one second share it).
     """
-    valid = F.coalesce(F.length(F.trim(F.col("job_name"))) > 0, F.lit(False))
+    valid = F.coalesce(F.col("job_name").rlike(r"\S"), F.lit(False))
     rows = requests.where(valid).select(
         "request_id",
         F.coalesce(F.col("job_id"), job_id_for(F.col("requested_at"))).alias("job_id"),
@@ -65,11 +65,13 @@ def closing_rows(outcomes: DataFrame, ledger: DataFrame) -> tuple[DataFrame, Dat
     Status is trimmed and upper-cased and must be SUCCESS or FAILED; the job
     must have a ledger row. Per job the outcome with the latest ``ended_at``
     wins, then the greater ``outcome_id``. A closing row repeats the name and
-    start time of the job's earliest-starting ledger row.
+    start time of the job's earliest-starting ledger row; a row without a start
+    time counts only where the job has no other.
     """
-    status = F.upper(F.trim(F.col("status")))
+    status = F.upper(F.regexp_replace("status", r"^\s+|\s+$", ""))
+    first = F.struct("start_time", "job_name")
     jobs = ledger.groupBy("job_id").agg(
-        F.min_by(F.struct("start_time", "job_name"), "start_time").alias("_first"))
+        F.coalesce(F.min_by(first, "start_time"), F.min(first)).alias("_first"))
     tagged = (outcomes.withColumn("_status", status)
               .join(jobs, "job_id", "left"))
     ok_status = F.coalesce(F.col("_status").isin(SUCCESS, FAILED), F.lit(False))
@@ -104,7 +106,7 @@ def current_state(ledger: DataFrame, appended_order: str | None = None) -> DataF
     """Each job's current row.
 
     The row with the latest non-null ``end_time``; with none, the row with the
-    latest ``start_time`` (nulls last). Remaining ties prefer a status other
+    latest ``start_time`` (nulls last). Rows with the same end time prefer a status other
     than ``RUNNING``; with ``appended_order`` given, a later-appended row
     wins ties on ``end_time``. Status text is returned as stored.
     """
@@ -112,7 +114,7 @@ def current_state(ledger: DataFrame, appended_order: str | None = None) -> DataF
     later = [F.col(appended_order)] if appended_order else []
     rank = F.struct(
         has_end.cast("int"), F.col("end_time"), *later,
-        F.col("start_time").isNotNull().cast("int"), F.col("start_time"),
+        F.when(~has_end, F.struct(F.col("start_time").isNotNull().cast("int"), F.col("start_time"))),
         F.coalesce(F.col("status") != F.lit(RUNNING), F.lit(True)).cast("int"))
     best = ledger.groupBy("job_id").agg(
         F.max_by(F.struct(*[F.col(c) for c in schemas.LEDGER_COLUMNS]), rank).alias("_row"))

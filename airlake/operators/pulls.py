@@ -19,13 +19,12 @@ the pull key, so the whole computation is one exchange on that key:
 - :func:`page_outcomes` works on page metadata only (one row per landed
   page; the body is reduced to a result count before the exchange). It
   feeds the pull report and the accepted-page list.
-- :func:`pull_results` parses each body once, explodes its results into
-  compact typed reading columns, and applies the same rules to those rows,
-  so bodies are never shuffled and no join back to the pages is needed.
+- :func:`pull_results` parses each body once into an array of compact typed
+  readings, applies the same rules to those rows, and only then explodes the
+  accepted pages, so bodies are never shuffled and no join back is needed.
 
-A pull holds at most ``max_pages`` pages of at most the page size each, so a
-window partition stays bounded even when one sensor holds a large share of
-all rows (its data is spread over many pulls).
+A window partition has one row for each landing of a pull's pages. A busy sensor
+has many pulls, so its data is spread over many partitions.
 """
 
 from __future__ import annotations
@@ -177,28 +176,15 @@ def pull_results(pages: DataFrame, endpoint: str = "hours",
     columns. Nothing is cleaned; an absent object gives nulls.
     """
     in_range = F.col("page").between(1, max_pages)
+    results = results_of(F.col("body"), schemas.MEASUREMENT_RESULT)
     parsed = (with_pull_window(for_endpoint(pages, endpoint)).where(in_range)
               .select(*PULL_KEYS, "page", "response_id", "fetched_at", "status",
-                      results_of(F.col("body"), schemas.MEASUREMENT_RESULT).alias("_results")))
-    n_results = F.when(F.col("_results").isNotNull(), F.size("_results"))
-    rows = parsed.select(
-        *PULL_KEYS, "page", "response_id", "fetched_at",
-        _is_bad(F.col("status"), n_results).cast("int").alias("_bad"),
-        F.posexplode_outer("_results").alias("_pos", "_r"))
-    rows = rows.select(*PULL_KEYS, "page", "response_id", "fetched_at", "_bad", "_pos",
-                       *result_columns(F.col("_r")))
-
-    landing = F.struct(F.col("fetched_at"), F.col("response_id"))
-    same_page = Window.partitionBy(*PULL_KEYS).orderBy("page").rangeBetween(0, 0)
-    latest = (rows.withColumn("_winner", F.max(landing).over(same_page))
-              .where(landing == F.col("_winner")))
-    by_page = Window.partitionBy(*PULL_KEYS).orderBy("page")
-    accepted = (latest
-                .withColumn("_position", F.dense_rank().over(by_page))
-                .withColumn("_bad_through", F.max("_bad").over(by_page))
-                .where((F.col("page") == F.col("_position")) & (F.col("_bad_through") == 0)
-                       & F.col("_pos").isNotNull()))
-    return accepted.select(*PULL_KEYS, "page", "response_id", *schemas.READING_COLUMNS)
+                      result_count(F.col("body"), schemas.MEASUREMENT_RESULT).alias("n_results"),
+                      F.transform(results, lambda r: F.struct(*result_columns(r))).alias("_readings")))
+    accepted = outcomes_of(parsed, max_pages).where("accepted")
+    rows = accepted.select(*PULL_KEYS, "page", "response_id", F.explode("_readings").alias("_r"))
+    return rows.select(*PULL_KEYS, "page", "response_id", "_r.*").select(
+        *PULL_KEYS, "page", "response_id", *schemas.READING_COLUMNS)
 
 
 def refetched_pages(pages: DataFrame, endpoints: tuple[str, ...] = ("hours", "measurements")

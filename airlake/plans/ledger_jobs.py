@@ -75,7 +75,8 @@ JOB_CURRENT_STATE_SQL = f"""
 SELECT {_LEDGER_COLUMNS_SQL} FROM job_ledger
 QUALIFY row_number() OVER (
   PARTITION BY job_id
-  ORDER BY end_time IS NOT NULL DESC, end_time DESC, start_time DESC NULLS LAST,
+  ORDER BY end_time IS NOT NULL DESC, end_time DESC,
+           CASE WHEN end_time IS NULL THEN start_time END DESC NULLS LAST,
            coalesce(status <> 'RUNNING', true) DESC) = 1"""
 
 LEDGER_VALIDATION_SQL = """
@@ -90,4 +91,4 @@ SELECT request_id,
        job_name, requested_at AS start_time, NULL::TIMESTAMPTZ AS end_time, 'RUNNING' AS status,
        notes, NULL::VARCHAR AS error_message, NULL::BIGINT AS rows_inserted,
        NULL::TIMESTAMPTZ AS source_start_time, NULL::TIMESTAMPTZ AS source_end_time
-FROM run_requests WHERE length(trim(job_name)) > 0"""
+FROM run_requests WHERE regexp_matches(job_name, '[^ \\t\\n\\r\\f\\v]')"""

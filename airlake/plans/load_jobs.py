@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from airlake import schemas
 from airlake.operators import ledger, quality, readings, storage
 from airlake.plans.common import Run, pages, stored
-from airlake.sources import staged_lines, tables
+from airlake.sources import staged_lines, staging, tables
 
 RUN_RESULT = T.StructType([
     T.StructField("status", T.StringType()),
@@ -68,6 +68,16 @@ def bulk_load(spark: SparkSession, root: str, run: Run, table: str = "readings")
     return LoadResult(target, spark.table(target).count())
 
 
+def load_csv(spark: SparkSession, path: str, table: str) -> int:
+    """Replace ``table`` with the readings staged as CSV in ``path``; returns the rows loaded.
+
+    ``path`` is a folder or file that :func:`airlake.sources.staging.write_csv` wrote, or a
+    label's folder of a labelled stage. A header that differs fails the load.
+    """
+    storage.replace_table(staging.read_csv(spark, path), table)
+    return spark.table(table).count()
+
+
 def bulk_load_staging(spark: SparkSession, root: str) -> DataFrame:
     """Load the staged CSV files into a readings table that they replace."""
     run = Run(spark, "bulk_load_staging")
@@ -96,7 +106,7 @@ def append_staged_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(timezone.utc)
 
 
 def push_new_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -116,31 +126,32 @@ class RunOutcome:
     rows_inserted: int
     source_start_time: datetime | None
     source_end_time: datetime | None
-    error_message: str | None
 
 
 def record_run(spark: SparkSession, run: Run, job_name: str, table: str, ledger_table: str,
                batch: DataFrame, step: str = "append") -> RunOutcome:
     """Start a ledger run, append new rows of ``batch`` to ``table``, close the run.
 
-    Any error in the append closes the run as FAILED with its message.
+    An error in the append closes the run as FAILED with its message, and is raised again.
     """
     started = _now()
     start = ledger.start_row(spark, job_name, started, notes="Job started.")
     job_id = start.first()["job_id"]
     storage.append_table(start, ledger_table)
+
+    def close(status: str, rows: int = 0, first: datetime | None = None, last: datetime | None = None,
+              error: str | None = None) -> None:
+        storage.append_table(ledger.closing_row(job_id, job_name, started, _now(), status, rows,
+                                                first, last, error, spark), ledger_table)
+
     try:
         result = storage.append_new(spark, batch, table, run.path(step))
-        outcome = RunOutcome(ledger.SUCCESS, result.appended, result.rows_inserted,
-                             result.source_start_time, result.source_end_time, None)
     except Exception as error:
-        empty = spark.createDataFrame([], schemas.READINGS)
-        outcome = RunOutcome(ledger.FAILED, empty, 0, None, None, str(error)[:2000])
-    closing = ledger.closing_row(job_id, job_name, started, _now(), outcome.status,
-                                 outcome.rows_inserted, outcome.source_start_time,
-                                 outcome.source_end_time, outcome.error_message, spark)
-    storage.append_table(closing, ledger_table)
-    return outcome
+        close(ledger.FAILED, error=str(error))
+        raise
+    close(ledger.SUCCESS, result.rows_inserted, result.source_start_time, result.source_end_time)
+    return RunOutcome(ledger.SUCCESS, result.appended, result.rows_inserted,
+                      result.source_start_time, result.source_end_time)
 
 
 def daily_run(spark: SparkSession, root: str) -> DataFrame:

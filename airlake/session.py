@@ -12,7 +12,7 @@ tests) is a folder created and registered as the checkpoint folder.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -52,13 +52,16 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for job output: ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local session), a folder is made once per
+    When the setting is absent in a local session, a folder is made once per
     session and registered as the checkpoint folder, so that ``checkpoint()``
-    and the jobs agree on where durable data goes.
+    and the jobs agree on where durable data goes. On a cluster a local folder
+    would be another one on each executor, so there the setting is required.
     """
     configured = _configured_checkpoint_dir(spark)
     if configured:
         return configured.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
     local = tempfile.mkdtemp(prefix="airlake-work-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
@@ -74,13 +77,3 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def unique_name(prefix: str) -> str:
     """A unique catalog identifier, e.g. for a run's database."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_parent(path: str) -> None:
-    """Create the parent of a local path; remote stores need no folders."""
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(path.replace("file:", "")) or ".", exist_ok=True)

@@ -7,9 +7,10 @@ responses are JSON envelopes ``{"meta": {...}, "results": [...]}``; others are
 error texts, HTML or empty.
 
 Parsing uses ``from_json`` with an explicit schema of only the fields the jobs
-read. ``from_json`` gives a null ``results`` for a body that is not valid
-JSON, not an object, or an object without a ``results`` array, which is
-exactly the "unreadable page" case of the pull rules.
+read. ``results`` is null for a body that is not valid JSON, not an object, or
+an object without a ``results`` array, which is exactly the "unreadable page"
+case of the pull rules. The parser would stop at the end of the first value and
+let any text follow it, so the body is parsed as the only element of an array.
 """
 
 from __future__ import annotations
@@ -25,31 +26,25 @@ def for_endpoint(pages: DataFrame, endpoint: str) -> DataFrame:
     return pages.where(F.col("endpoint") == F.lit(endpoint))
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def results_of(body: Column, result_type: str) -> Column:
     """The ``results`` array of a body, typed; null when the body is unreadable."""
-    return F.from_json(body, schemas.page_schema(result_type)).getField("results")
+    whole = F.concat(F.lit("["), body, F.lit("]"))
+    values = F.from_json(whole, f"array<{schemas.page_schema(result_type)}>", STRICT_JSON)
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)).getField("results"))
 
 
 def result_count(body: Column, result_type: str = "string") -> Column:
     """Number of results in a body; null when it carries no readable array.
 
-    With the default element type any array counts, whatever its elements.
-    """
-    results = results_of(body, result_type)
-    return F.when(results.isNotNull(), F.size(results)).cast("int")
-
-
-def scan_results(pages: DataFrame, endpoint: str, result_type: str,
-                 keep: list[str] | None = None) -> DataFrame:
-    """One row per element of ``results`` of the landed rows of an endpoint.
-
-    ``keep`` names landed columns to carry next to the result fields; the
-    result object's fields become top-level columns.
+    Any array counts, whatever its elements. ``result_type`` only saves a second
+    parse where the job reads results of that type anyway.
     """
-    keep = keep or []
-    rows = for_endpoint(pages, endpoint).select(
-        *keep, F.explode(results_of(F.col("body"), result_type)).alias("_result"))
-    return rows.select(*keep, "_result.*")
+    typed, plain = results_of(body, result_type), results_of(body, "string")
+    return (F.when(typed.isNotNull(), F.size(typed))
+            .when(plain.isNotNull(), F.size(plain)).cast("int"))
 
 
 def latest_landing(pages: DataFrame, keys: list[Column | str]) -> DataFrame:

@@ -14,10 +14,11 @@ each chunk then finishes its own running sum in a window partitioned by
 (file, chunk). The start line of a record that began in an earlier chunk is
 carried over the same way.
 
-Fields are split by built-in regular expressions: a field is either a quoted
-string (doubled quotes inside stand for one quote, commas and line breaks
-are kept) or any text without a comma. Empty fields are null; all other text
-(``NA``, outer spaces) is kept as it is.
+The fields of a record are its commas outside quotes and one more. They are
+counted line by line, and only records with the right number of fields and no
+unclosed quote are put together, so an unclosed quote never gathers the rest of
+its file in one task. Fields are then split with ``from_csv``. Empty fields are
+null, quoted or not; all other text (``NA``, outer spaces) is kept as it is.
 """
 
 from __future__ import annotations
@@ -30,15 +31,8 @@ from airlake.operators.joins import broadcast_if_small
 
 CHUNK_LINES = 100_000
 
-# Longest record assembled; a reading record is one line unless a quoted
-# field holds line breaks.
-MAX_RECORD_LINES = 1_000
-
 HEADER = ",".join(schemas.READING_COLUMNS)
 
-# A field after the comma that precedes it: a quoted string or unquoted text.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
-
 # Staging UTC text such as ``2017-05-04 00:00:00+00:00``.
 _UTC_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$"
 
@@ -50,15 +44,12 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 
 def logical_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES,
-                    max_record_lines: int = MAX_RECORD_LINES) -> DataFrame:
+                    fields: int = len(schemas.READING_COLUMNS)) -> DataFrame:
     """One row per CSV record: ``file_name, start_line, n_lines, record``.
 
     ``lines`` are cleaned physical lines (see :func:`clean_lines`). The header
-    line is a record like any other (``start_line`` 1). A record of more
-    than ``max_record_lines`` lines (an unclosed quote runs to the end of its
-    file) keeps its exact ``n_lines`` but a null ``record``: only its first
-    lines are ever buffered, so such a record never gathers a file in one
-    task.
+    line is a record like any other (``start_line`` 1). A record with another
+    number of fields, or with a quote that is never closed, has a null ``record``.
     """
     quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
     base = lines.select("file_name", "line_no", "line",
@@ -88,41 +79,44 @@ def logical_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES,
     assigned = (marked.join(carried, ["file_name", "_chunk"])
                 .withColumn("start_line", F.coalesce("_start_here", "_carried")))
 
-    offset = F.col("line_no") - F.col("start_line")
-    kept_line = F.when(offset < max_record_lines, F.struct("line_no", "line"))
-    grouped = assigned.groupBy("file_name", "start_line").agg(
+    # A line's parts between quotes are outside and inside a quoted field in turn.
+    first_inside = F.when(F.col("_starts"), 0).otherwise(1)
+    commas = F.aggregate(
+        F.transform(F.split("line", '"'), lambda part, i: F.when(
+            (i + first_inside) % 2 == 0, F.length(part) - F.length(F.translate(part, ",", ""))).otherwise(0)),
+        F.lit(0), lambda total, n: total + n)
+    counted = assigned.withColumn("_commas", commas)
+    record = ["file_name", "start_line"]
+    sizes = counted.groupBy(*record).agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.sort_array(F.collect_list(kept_line)).alias("_parts"))
-    record = F.array_join(F.transform("_parts", lambda p: p.getField("line")), "\n")
-    return grouped.select(
-        "file_name", "start_line", "n_lines",
-        F.when(F.col("n_lines") <= max_record_lines, record).alias("record"))
+        ((F.sum("_commas") == fields - 1) & (F.sum("_odd") % 2 == 0)).alias("_whole"))
+    parts = counted.join(sizes.where("_whole"), record, "left_semi").groupBy(*record).agg(
+        F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_parts"))
+    text = F.array_join(F.transform("_parts", lambda p: p.getField("line")), "\n")
+    return sizes.join(parts, record, "left").select(*record, "n_lines", text.alias("record"))
 
 
-def split_fields(record):
-    """The fields of one CSV record, still quoted as written."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+_CSV = {"quote": '"', "escape": '"', "multiLine": "true", "mode": "PERMISSIVE", "nullValue": "",
+        "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+        "maxCharsPerColumn": "-1", "columnNameOfCorruptRecord": "_broken"}
 
 
-def unquote(field):
-    """A field's value: quotes removed, doubled quotes undone, empty -> null."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_extract(field, r'^"([\s\S]*)"$', 1)
-    value = F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
-    return F.when(field == "", F.lit(None)).otherwise(value)
+def split_fields(record):
+    """The nine fields of a record as text, and ``_broken`` where it has another number."""
+    columns = ", ".join(f"{name} string" for name in schemas.READING_COLUMNS)
+    return F.from_csv(record, f"{columns}, _broken string", _CSV)
 
 
 def typed_records(records: DataFrame) -> DataFrame:
     """Records (other than headers) split and typed, with a reason when bad.
 
     Columns: ``file_name, start_line``, the nine reading columns, and
-    ``reason``: null for a good record, else ``record_too_long`` (see
-    :func:`logical_records`), ``field_count`` or the name of the first column
-    that does not parse.
+    ``reason``: null for a good record, else ``field_count`` or the name of the
+    first column that does not parse.
     """
     fields = split_fields(F.col("record"))
     rows = records.select("file_name", "start_line", fields.alias("_f"))
-    raw = {name: unquote(F.get(F.col("_f"), i)) for i, name in enumerate(schemas.READING_COLUMNS)}
+    raw = {name: F.nullif(F.col("_f")[name], F.lit("")) for name in schemas.READING_COLUMNS}
     parsed = {
         "sensor_id": raw["sensor_id"].try_cast("bigint"),
         "value": raw["value"].try_cast("double"),
@@ -134,8 +128,7 @@ def typed_records(records: DataFrame) -> DataFrame:
         "datetime_to_local": raw["datetime_to_local"],
         "coverage_pct": raw["coverage_pct"].try_cast("double"),
     }
-    checks = [F.when(F.col("_f").isNull(), F.lit("record_too_long")),
-              F.when(F.size("_f") != len(schemas.READING_COLUMNS), F.lit("field_count"))]
+    checks = [F.when(F.col("_f").isNull() | F.col("_f._broken").isNotNull(), F.lit("field_count"))]
     for name in ("sensor_id", "value", "datetime_from_utc", "datetime_to_utc", "coverage_pct"):
         checks.append(F.when(raw[name].isNotNull() & parsed[name].isNull(), F.lit(name)))
     return rows.select("file_name", "start_line",

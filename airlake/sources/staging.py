@@ -2,8 +2,7 @@
 
 CSV options are chosen so that a write followed by a read gives back the
 same rows: doubled quotes as the escape, multi-line records, no trimming of
-outer spaces, a backslash-N marker for null (so that a null and an empty text stay
-apart), timestamps with microseconds and an offset, and an explicit schema
+outer spaces, nothing for a null and ``""`` for an empty text, timestamps with microseconds and an offset, and an explicit schema
 whose column names must match the header (a file whose header differs fails
 the read instead of binding columns by position).
 """
@@ -27,9 +26,11 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N",
     "timestampFormat": _TIMESTAMP_FORMAT,
 }
+# The reader takes a field that equals its null marker for null, as it does an absent one.
+# No text holds this marker, so every text is kept.
+READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\0", "emptyValue": ""}
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -47,7 +48,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = schem
 
     The header is checked against the schema's column names.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false").option(
+    reader = spark.read.options(**READ_OPTIONS).option("enforceSchema", "false").option(
         "mode", "FAILFAST")
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
@@ -64,9 +65,10 @@ def stage_by_label(df: DataFrame, root: str, label: str = "label", fmt: str = "c
     """Write rows under one folder per label; a rerun replaces only its own labels.
 
     Uses dynamic partition overwrite, so labels absent from ``df`` keep their
-    earlier files.
+    earlier files. Rows are dealt by label first, large labels over several tasks,
+    so the number of files follows the data.
     """
-    spark = df.sparkSession
+    spark, df = df.sparkSession, df.hint("rebalance", label)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -83,7 +85,7 @@ def read_staged(spark: SparkSession, root: str, fmt: str = "csv",
     """Staged rows with their label column."""
     if fmt == "csv":
         schema = T.StructType(schemas.READINGS.fields + [T.StructField(label, T.StringType())])
-        return (spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST")
+        return (spark.read.options(**READ_OPTIONS).option("mode", "FAILFAST")
                 .schema(schema).csv(root))
     return spark.read.parquet(root)
 
@@ -94,9 +96,12 @@ def stage_parquet(df: DataFrame, path: str, time_column: str = "datetime_from_ut
     Rows with a null time go to their own (null) partition.
     """
     month = F.date_format(F.col(time_column), "yyyy-MM")
-    df.withColumn("month", month).write.mode("overwrite").partitionBy("month").parquet(path)
+    (df.withColumn("month", month).hint("rebalance", "month")
+     .write.mode("overwrite").partitionBy("month").parquet(path))
 
 
-def read_parquet_stage(spark: SparkSession, path: str) -> DataFrame:
+def read_parquet_stage(spark: SparkSession, path: str,
+                       schema: T.StructType = schemas.READINGS) -> DataFrame:
     """Read a month-partitioned Parquet stage back, without the month column."""
-    return spark.read.parquet(path).drop("month")
+    staged = T.StructType([*schema.fields, T.StructField("month", T.StringType())])
+    return spark.read.schema(staged).parquet(path).drop("month")

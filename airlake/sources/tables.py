@@ -7,6 +7,8 @@ Parquet scan (``PushedFilters`` and a pruned ``ReadSchema``).
 In production, ``landed_pages`` is best stored partitioned by ``endpoint``
 (and by fetch date): every job filters on the endpoint first, and the
 partition filter then skips the large ``body`` column of all other endpoints.
+A Parquet split is at least one row group, so land pages with small row groups:
+each group's bodies are parsed by one task.
 """
 
 from __future__ import annotations
@@ -30,25 +32,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
-    """``df`` hash-partitioned on ``key`` when its scan has fewer splits than cores.
-
-    A Parquet split is at least one row group, so a landed file with a few
-    large row groups of JSON bodies is parsed by only a few tasks. Spreading
-    the rows on a unique key lets every core parse. A large input already
-    yields at least one split per core and is returned unchanged, so no
-    shuffle is added at scale. Filters and column pruning still reach the
-    scan below the exchange.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
-
-
 def landed_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Landed responses, spread over all cores when the scan has few splits."""
-    return spread_small_scan(read_table(spark, root, LANDED_PAGES), "response_id")
+    return read_table(spark, root, LANDED_PAGES)
 
 
 def stored_readings(spark: SparkSession, root: str) -> DataFrame:

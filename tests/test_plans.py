@@ -30,15 +30,11 @@ def test_pull_rules_need_one_exchange(spark, sf_small):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
-def test_small_scans_are_spread_and_large_ones_kept(spark, sf_small):
-    cores = spark.sparkContext.defaultParallelism
+def test_pages_are_chosen_before_readings_are_exploded(spark, sf_small):
     scan = tables.read_table(spark, sf_small, tables.LANDED_PAGES)
-    spread = tables.spread_small_scan(scan.coalesce(1), "response_id")
-    assert spread.rdd.getNumPartitions() == cores
-    ids = sorted(r[0] for r in spread.select("response_id", "body").collect())
-    assert ids == sorted(r[0] for r in scan.select("response_id").collect())
-    wide = scan.repartition(cores + 1)
-    assert tables.spread_small_scan(wide, "response_id") is wide
+    plan = _plan(readings.flatten_hourly(scan))
+    # The plan is printed from the last operator to the first.
+    assert plan.index("Generate") < plan.index("Window") < plan.index("Exchange hashpartitioning")
 
 
 def test_catalog_semi_join_is_broadcast_before_parsing(spark, sf_small):

@@ -88,3 +88,14 @@ def test_accepted_pages_lists_each_accepted_page(spark):
     got = pulls.accepted_pages(_pages(spark), max_pages=3).collect()
     assert sorted((r["sensor_id"], r["page"]) for r in got) == [
         (1, 1), (1, 2), (2, 1), (4, 1), (4, 2), (4, 3), (5, 1), (6, 1)]
+
+
+def test_only_whole_json_bodies_count(spark):
+    good = body([hourly_result(0)])
+    bodies = [good, good.replace('"', "'"), good.replace('"value": 1.0', '"value": NaN'), good + "<html>",
+              good + "," + good, '{"results":[1,2]}', "[]", None]
+    rows = pages_df(spark, [dict(sensor_id=i, page=1, body=b) for i, b in enumerate(bodies)])
+    assert {r["sensor_id"]: r["n_results"] for r in pulls.accepted_pages(rows).collect()} == {0: 1, 5: 2}
+    assert [r["sensor_id"] for r in readings.flatten_hourly(rows).collect()] == [0]
+    reasons = {r["sensor_id"]: r["stop_reason"] for r in pulls.pull_report(rows).collect()}
+    assert {i for i, reason in reasons.items() if reason == "bad_body"} == {1, 2, 3, 4, 6, 7}

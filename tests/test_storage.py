@@ -7,8 +7,10 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from airlake import schemas
+from airlake import schemas, session
 from airlake.operators import storage
+from airlake.plans import load_jobs
+from airlake.plans.common import Run
 from airlake.session import run_dir
 from airlake.sources import staged_lines, staging
 from tests.test_readings import _reading
@@ -58,7 +60,7 @@ def test_reset_truncates_and_drops(spark, database):
 
 def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     # Awkward unit texts made up for the test.
-    texts = ['µg/m³', 'a "b", c', "NA", None, "two\nlines", "  padded  ", ""]
+    texts = ['µg/m³', 'a "b", c', "NA", None, "two\nlines", "  padded  ", "", "\\N"]
     rows = [(i, 1.5, t, "pm25", None, t, None, None, None) for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, schemas.READINGS)
     path = str(tmp_path / "csv")
@@ -125,24 +127,64 @@ def test_record_spanning_a_chunk_boundary(spark):
     assert got[4][0] == 1
 
 
-def test_unclosed_quote_is_one_bad_record_with_its_whole_length(spark):
-    good = '2,1.0,u,p,2024-01-01 00:00:00+00:00,L,,L,1.0'
-    lines = [staged_lines.HEADER, good, '3,1.0,"never closed,p,2024-01-01 00:00:00+00:00,L,,L,1.0']
-    lines += [good] * 25
-    cleaned = staged_lines.clean_lines(_lines(spark, lines))
-    records = staged_lines.logical_records(cleaned, chunk_lines=4, max_record_lines=10).collect()
-    got = {r["start_line"]: (r["n_lines"], r["record"]) for r in records}
-    assert got[3] == (26, None)
-    assert got[2][1] == good
-    typed = staged_lines.typed_records(
-        staged_lines.logical_records(cleaned, chunk_lines=4, max_record_lines=10)
-        .where("start_line > 1")).collect()
-    reasons = {r["start_line"]: r["reason"] for r in typed}
-    assert reasons == {2: None, 3: "record_too_long"}
-
+def test_records_of_any_length(spark):
+    # Made up for the test: a very long quoted field, a record over 1,200 lines, quoted
+    # empty fields, text after a closing quote, and a quote that is never closed.
+    times = "2024-01-01 00:00:00+00:00,,2024-01-01 01:00:00+00:00,"
+    lines = [staged_lines.HEADER, f'1,2.0,"{"x" * 200_000}",pm25,{times},', f'2,"",u,"",{times},""',
+             '3,2.0,"' + "a", *["b,"] * 1_200, f'c",pm25,{times},', f'4,1.0,"abc"def,p,{times},',
+             f'5,1.0,"never closed,p,{times},', *[f"6,1.0,u,p,{times},"] * 3_000]
+    typed, _ = staged_lines.parse_staged(_lines(spark, lines))
+    rows = {r["start_line"]: r for r in typed.collect()}
+    assert sorted(rows) == [2, 3, 4, 1206, 1207]
+    assert [rows[i]["reason"] for i in (2, 3, 4, 1207)] == [None, None, None, "field_count"]
+    assert len(rows[2]["units"]) == 200_000 and len(rows[4]["units"].split("\n")) == 1_202
+    assert (rows[3]["value"], rows[3]["pollutant"], rows[3]["coverage_pct"]) == (None, None, None)
+    assert rows[1206]["reason"] or rows[1206]["units"] == '"abc"def'
 
 def test_bad_header_rejects_the_file(spark):
     lines = ["sensor_id,value", "1,2.0"]
     typed, headers = staged_lines.parse_staged(_lines(spark, lines))
     assert not headers.first()["header_ok"]
     assert typed.where("header_ok").count() == 0
+
+
+def test_staged_readings_load_unchanged(spark, tmp_path, database):
+    rows = [_reading(1, 0), (2, None, None, "", None, None, None, None, None)]
+    df = spark.createDataFrame(rows, schemas.READINGS).withColumn("label", F.col("sensor_id").cast("string"))
+    staging.stage_by_label(df, str(tmp_path / "staged"))
+    again = spark.createDataFrame([(2, 7.0, "new", None, None, None, None, None, None)], schemas.READINGS)
+    staging.stage_by_label(again.withColumn("label", F.lit("2")), str(tmp_path / "staged"))
+    back = staging.read_staged(spark, str(tmp_path / "staged")).orderBy("sensor_id").collect()
+    assert [(r["sensor_id"], r["value"]) for r in back] == [(1, rows[0][1]), (2, 7.0)]
+    staging.write_csv(df.drop("label"), str(tmp_path / "csv"))
+    assert load_jobs.load_csv(spark, str(tmp_path / "csv"), f"{database}.loaded") == 2
+    assert sorted(map(tuple, spark.table(f"{database}.loaded").collect())) == rows
+
+
+def test_empty_stages_keep_their_columns(spark, tmp_path):
+    empty = spark.createDataFrame([], schemas.READINGS)
+    staging.stage_parquet(empty, str(tmp_path / "parquet"))
+    staging.write_csv(empty, str(tmp_path / "csv"))
+    for back in (staging.read_parquet_stage(spark, str(tmp_path / "parquet")), staging.read_csv(spark, str(tmp_path / "csv"))):
+        assert back.columns == schemas.READING_COLUMNS and back.collect() == []
+
+
+def test_a_failed_append_is_recorded_and_raised(spark, database):
+    run = Run(spark, "failing")
+    storage.ensure_table(spark, f"{database}.runs", schemas.LEDGER)
+    batch = spark.createDataFrame([_reading(1, 0)], schemas.READINGS)
+    with pytest.raises(Exception, match="absent_table"):
+        load_jobs.record_run(spark, run, "job", f"{database}.absent_table", f"{database}.runs", batch)
+    closing = spark.table(f"{database}.runs").where("status = 'FAILED'").first()
+    assert "absent_table" in closing["error_message"] and closing["rows_inserted"] == 0
+
+
+def test_a_cluster_needs_a_shared_folder(monkeypatch):
+    class Context:
+        master = "spark://host:7077"
+    class Session:
+        sparkContext = Context()
+    monkeypatch.setattr(session, "_configured_checkpoint_dir", lambda spark: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        session.shared_dir(Session())
