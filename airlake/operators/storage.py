@@ -57,6 +57,56 @@ def append_table(df: DataFrame, table: str) -> None:
     df.write.mode("append").format("parquet").saveAsTable(table)
 
 
+def _month():
+    return F.date_format("datetime_from_utc", "yyyy-MM")
+
+
+def replace_by_month(df: DataFrame, table: str) -> None:
+    """Replace a readings table with ``df``, laid out by UTC month (column ``month``)."""
+    (df.withColumn("month", _month()).hint("rebalance", "month").write.mode("overwrite")
+     .partitionBy("month").format("parquet").saveAsTable(table))
+
+
+def append_by_month(df: DataFrame, table: str) -> None:
+    """Append readings to a table that :func:`replace_by_month` made."""
+    (df.withColumn("month", _month()).hint("rebalance", "month").write.mode("append")
+     .partitionBy("month").format("parquet").saveAsTable(table))
+
+
+def months_of(rows: DataFrame) -> list[str]:
+    """The UTC months of ``rows``: one short text for each month of the data's time span."""
+    return [r["month"] for r in rows.select(_month().alias("month")).distinct().collect()]
+
+
+def stored_months(spark: SparkSession, table: str, keys: DataFrame) -> DataFrame:
+    """The months of a readings table that hold the hours of ``keys``; others aren't read."""
+    return spark.table(table).where(F.col("month").isin(months_of(keys)))
+
+
+def replace_rows(spark: SparkSession, table: str, keys: DataFrame, rows: DataFrame, work_dir: str) -> None:
+    """Replace the rows of a readings table by month that have one of ``keys`` with ``rows``.
+
+    The new months are written to ``work_dir`` before the old ones go. If that is cut
+    short, :func:`finish_replacing` with the same folder completes it.
+    """
+    months = months_of(keys)
+    kept = spark.table(table).where(F.col("month").isin(months)).join(
+        keys, schemas.READING_KEY, "left_anti").select(*schemas.READING_COLUMNS)
+    materialize(kept.unionByName(rows.select(*schemas.READING_COLUMNS)), f"{work_dir}/rows")
+    materialize(spark.createDataFrame([(m,) for m in months], "month string").coalesce(1), f"{work_dir}/months")
+    finish_replacing(spark, table, work_dir)
+
+
+def finish_replacing(spark: SparkSession, table: str, work_dir: str) -> None:
+    """Put the months that :func:`replace_rows` prepared in ``work_dir``, if any, into the table."""
+    months = read_if_exists(spark, f"{work_dir}/months")
+    if months is None:
+        return
+    parts = ", ".join(f"PARTITION (month='{r['month']}')" for r in months.collect())
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {parts}")
+    append_by_month(spark.read.schema(schemas.READINGS).parquet(f"{work_dir}/rows"), table)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a Parquet folder and read it back.
 
