@@ -172,8 +172,8 @@ def pull_results(pages: DataFrame, endpoint: str = "hours",
                  max_pages: int = MAX_PAGES) -> DataFrame:
     """Every result of every accepted page of an endpoint, as reading rows.
 
-    Columns: the pull key, ``page``, ``response_id`` and the nine reading
-    columns. Nothing is cleaned; an absent object gives nulls.
+    Columns: the pull key, ``page``, ``response_id``, ``fetched_at`` and the nine
+    reading columns. Nothing is cleaned; an absent object gives nulls.
     """
     in_range = F.col("page").between(1, max_pages)
     results = results_of(F.col("body"), schemas.MEASUREMENT_RESULT)
@@ -182,9 +182,9 @@ def pull_results(pages: DataFrame, endpoint: str = "hours",
                       result_count(F.col("body"), schemas.MEASUREMENT_RESULT).alias("n_results"),
                       F.transform(results, lambda r: F.struct(*result_columns(r))).alias("_readings")))
     accepted = outcomes_of(parsed, max_pages).where("accepted")
-    rows = accepted.select(*PULL_KEYS, "page", "response_id", F.explode("_readings").alias("_r"))
-    return rows.select(*PULL_KEYS, "page", "response_id", "_r.*").select(
-        *PULL_KEYS, "page", "response_id", *schemas.READING_COLUMNS)
+    rows = accepted.select(*PULL_KEYS, "page", "response_id", "fetched_at", F.explode("_readings").alias("_r"))
+    return rows.select(*PULL_KEYS, "page", "response_id", "fetched_at", "_r.*").select(
+        *PULL_KEYS, "page", "response_id", "fetched_at", *schemas.READING_COLUMNS)
 
 
 def refetched_pages(pages: DataFrame, endpoints: tuple[str, ...] = ("hours", "measurements")

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from airlake import schemas
 from airlake.operators import ledger, quality, readings, storage
-from airlake.plans.common import Run, pages, stored
+from airlake.plans.common import Run, backfill_rows, pages, stored
 from airlake.sources import staged_lines, staging, tables
 
 RUN_RESULT = T.StructType([
@@ -78,6 +78,20 @@ def load_csv(spark: SparkSession, path: str, table: str) -> int:
     return spark.table(table).count()
 
 
+def initial_table_load(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Stage the backfill as CSV under its label, then load those files into ``table``.
+
+    The table's earlier rows are replaced. By default it is a table of the run.
+    """
+    run = Run(spark, "initial_table_load")
+    label = staging.staging_label("hourly", "ca", F.lit(readings.BACKFILL_FROM), F.lit(readings.BACKFILL_TO))
+    path = run.path("staging/" + spark.range(1).select(label).first()[0])
+    staging.write_csv(backfill_rows(spark, root), path)
+    table = table or run.table("readings")
+    load_csv(spark, path, table)
+    return spark.table(table)
+
+
 def bulk_load_staging(spark: SparkSession, root: str) -> DataFrame:
     """Load the staged CSV files into a readings table that they replace."""
     run = Run(spark, "bulk_load_staging")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlake import schemas
-from airlake.operators import pulls, readings
+from airlake.operators import catalog, pulls, readings
 from airlake.operators.joins import semi_join_checked
 from airlake.plans import sql_fragments as sql
 from airlake.plans.common import Run, backfill_rows, pages, stored, wide_catalog
@@ -63,6 +65,55 @@ def hourly_backfill(spark: SparkSession, root: str) -> DataFrame:
     return staging.read_staged(spark, run.path("staging")).select(*schemas.READING_COLUMNS)
 
 
+@dataclass(frozen=True)
+class Extract:
+    """Readings to pull: the sensors of one pollutant in a country or box, and a time range."""
+
+    region: str
+    country: str
+    pollutant: str
+    date_from: str
+    date_to: str
+    box: catalog.Box | None = None
+
+
+EXTRACTS = (
+    Extract("ca_tight", "US", "pm25", "2016-01-01T00:00:00Z", "2025-07-30T23:59:59Z", catalog.TIGHT_BOX),
+    Extract("us_pm10", "US", "pm10", "2016-01-01T00:00:00Z", "2025-07-31T23:59:59Z"),
+    Extract("mx", "MX", "pm25", "2025-07-01T00:00:00Z", "2025-08-10T23:59:59Z"),
+)
+
+
+def extract_sensors(landed: DataFrame, extract: Extract) -> DataFrame:
+    """An extract's sensors, each once, with its label and time range."""
+    places = catalog.locations(landed, extract.country)
+    places = (places.where("lat is not null and lon is not null") if extract.box is None
+              else catalog.filter_bbox(places, extract.box))
+    label = staging.staging_label(BACKFILL_LABEL_PREFIX, extract.region, F.lit(extract.date_from),
+                                  F.lit(extract.date_to))
+    return catalog.sensor_catalog(places, extract.pollutant).select("sensor_id").distinct().select(
+        "sensor_id", label.alias("label"), F.lit(extract.date_from).cast("timestamp").alias("date_from"),
+        F.lit(extract.date_to).cast("timestamp").alias("date_to"))
+
+
+def region_extracts(spark: SparkSession, root: str, extracts: tuple[Extract, ...] = EXTRACTS,
+                    staged: str | None = None) -> DataFrame:
+    """Several extracts in one pass over the landed pages, each staged under its own label.
+
+    ``staged`` is the folder that holds the labels, by default one of the run. Extracting
+    again into the same folder replaces the labels that have readings, and no others.
+    """
+    run = Run(spark, "region_extracts")
+    landed = pages(spark, root)
+    staged = staged or run.path("staging")
+    sensors = readings.union_batches(*[extract_sensors(landed, e) for e in extracts])
+    sensors = spark.table(run.copy_table(sensors, "sensors"))
+    rows = readings.flatten_hourly(readings.select_sensors(landed.where(F.col("endpoint") == "hours"), sensors))
+    rows = rows.join(sensors, "sensor_id").where(F.col("datetime_from_utc").between(F.col("date_from"), F.col("date_to")))
+    staging.stage_by_label(rows.select(*schemas.READING_COLUMNS, "label"), staged)
+    return staging.read_staged(spark, staged).select("label", *schemas.READING_COLUMNS)
+
+
 def trial_first_five(spark: SparkSession, root: str) -> DataFrame:
     """The backfill on the five smallest catalog sensor ids only."""
     return backfill_rows(spark, root, first_n=5)

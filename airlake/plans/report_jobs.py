@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlake.operators import approx, coverage, quality, readings
+from airlake.operators import approx, coverage, history, pulls, quality, readings
 from airlake.plans import sql_fragments as sql
-from airlake.plans.common import backfill_rows, pages, stored, wide_catalog
+from airlake.plans.common import Run, backfill_rows, pages, stored, wide_catalog
 
 
 def coverage_report(spark: SparkSession, root: str) -> DataFrame:
@@ -112,6 +112,18 @@ def approx_top_measurement_sensors(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_top_sensors(readings.raw_measurements(pages(spark, root)))
 
 
+def clean_pm25_history(spark: SparkSession, root: str) -> DataFrame:
+    """One trusted PM2.5 value per sensor and hour, stored as a table of the run."""
+    run = Run(spark, "clean_pm25_history")
+    rows = history.clean_history(pulls.pull_results(pages(spark, root), "hours"), stored(spark, root))
+    return spark.table(run.copy_table(rows, "pm25_history"))
+
+
+def monthly_location_report(spark: SparkSession, root: str) -> DataFrame:
+    """PM2.5 per wide-box location and month, against the region and the year before."""
+    return history.monthly_location_report(clean_pm25_history(spark, root), wide_catalog(pages(spark, root)))
+
+
 # Reference SQL (DuckDB, tables as views) stating what these jobs return.
 COVERAGE_REPORT_SQL = "WITH" + sql.backfill_sql() + """
 SELECT sensor_id, count(datetime_from_local) AS observations, 83999::BIGINT AS max_expected,

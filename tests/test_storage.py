@@ -142,6 +142,7 @@ def test_records_of_any_length(spark):
     assert (rows[3]["value"], rows[3]["pollutant"], rows[3]["coverage_pct"]) == (None, None, None)
     assert rows[1206]["reason"] or rows[1206]["units"] == '"abc"def'
 
+
 def test_bad_header_rejects_the_file(spark):
     lines = ["sensor_id,value", "1,2.0"]
     typed, headers = staged_lines.parse_staged(_lines(spark, lines))
