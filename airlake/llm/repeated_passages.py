@@ -3,13 +3,15 @@
 A rolling gear hash of the last bytes ranks every place of a text. A chunk ends where the
 rank is lower than anywhere near, and places between words rank below all others. So the
 cuts depend on the text around them alone: an insertion moves the chunks behind it but
-doesn't change them. Chunks with equal digests in different documents are repeated, and
-neighbouring repeated chunks make a passage.
+doesn't change them. Neighbouring chunks that together have just enough words are a stretch.
+Stretches with equal digests in different documents are repeated, and overlapping repeated
+stretches make a passage. So all of a passage lies in stretches that another document holds
+in the same sequence. Each repeated stretch stays whole in one document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -65,16 +67,46 @@ _CASED = BYTE_CODES.copy()
 _CASED[ord("A"):ord("Z") + 1] ^= np.uint64(2)
 
 
-def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for low in range(0, batch.num_rows, 512):
-            keys = batch.column(0)[low:low + 512].to_numpy()
-            data, offsets = utf8_view(batch.column(1)[low:low + 512])
-            found = [chunks(data[a:b]) for a, b in zip(offsets, offsets[1:])]
-            digests, starts, ends, counts = (np.concatenate(x).astype(np.int64) for x in zip(*found))
-            owner = np.repeat(keys, [len(f[0]) for f in found])
-            yield pa.record_batch([owner, digests, starts << 32 | ends, counts.astype(np.int32)],
-                                  ["key", "digest", "place", "words"])
+def stretches(digests: np.ndarray, counts: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """Digest, first chunk and end (exclusive) of the shortest stretches of ``min_words`` words.
+
+    There is one from every chunk on and one up to every chunk, where the text has enough
+    words. Together they cover any run of chunks that has enough words, to its very ends.
+    """
+    n, least = len(counts), max(1, min_words)
+    total = np.concatenate([[0], np.cumsum(counts)])
+    if total[-1] < least:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    after = np.searchsorted(total, total[:-1] + least)
+    before = np.searchsorted(total, total[1:] - least, "right") - 1
+    onward, back = np.flatnonzero(after <= n), np.flatnonzero(before >= 0)
+    pairs = np.unique(np.concatenate([onward * (n + 1) + after[onward], before[back] * (n + 1) + back + 1]))
+    first, end = pairs // (n + 1), pairs % (n + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(digests.view(np.uint64) * powers(BASE, n))])
+    return mix((sums[end] - sums[first]) * powers(_INVERSE, n)[first]).view(np.int64), first, end
+
+
+_INVERSE = pow(BASE, -1, 2**64)
+
+
+def _stretch_rows(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def one(data: np.ndarray) -> tuple[np.ndarray, ...]:
+        digests, starts, ends, counts = chunks(data)
+        names, first, end = stretches(digests, counts, min_words)
+        total = np.concatenate([[0], np.cumsum(counts)])
+        return names, starts[first] << 32 | ends[end - 1], total[first] << 32 | total[end]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, 512):
+                keys = batch.column(0)[low:low + 512].to_numpy()
+                data, offsets = utf8_view(batch.column(1)[low:low + 512])
+                found = [one(data[a:b]) for a, b in zip(offsets, offsets[1:])]
+                owner = np.repeat(keys, [len(f[0]) for f in found])
+                yield pa.record_batch([owner, *(np.concatenate(x).astype(np.int64) for x in zip(*found))],
+                                      ["key", "digest", "place", "words"])
+
+    return rows
 
 
 def _key(id_col: str, text_col: str) -> Column:
@@ -84,26 +116,42 @@ def _key(id_col: str, text_col: str) -> Column:
 
 def _passages(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
     found = docs.select(_key(id_col, text_col).alias("key"), F.col(text_col).alias("text")).mapInArrow(
-        _chunk_rows, "key long, digest long, place long, words int")
+        _stretch_rows(min_words), "key long, digest long, place long, words long")
     shared = found.groupBy("digest").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    low = lambda c: F.col(c).bitwiseAND(F.lit(2**32 - 1))
     repeated = found.join(shared.filter("first < last").select("digest", "first").hint("merge"), "digest").select(
-        "key", F.shiftright("place", 32).alias("start"), F.col("place").bitwiseAND(F.lit(2**32 - 1)).alias("end"),
-        "words", (F.col("key") == F.col("first")).alias("kept")).distinct()
-    order = Window.partitionBy("key").orderBy("start")
-    begins = (F.lag("end").over(order) != F.col("start")) | (F.lag("kept").over(order) != F.col("kept"))
-    runs = repeated.withColumn("begins", F.coalesce(begins, F.lit(True)).cast("int"))
+        "key", "place", F.shiftright("place", 32).alias("start"), low("place").alias("end"),
+        F.shiftright("words", 32).alias("word"), low("words").alias("last_word"),
+        (F.col("key") == F.col("first")).alias("kept")).distinct()
+
+    # Of two stretches, the one that starts later never ends earlier. So what kept stretches
+    # leave of another one lies between the last kept one before it and the next one after it.
+    order = Window.partitionBy("key").orderBy("place")
+    past = order.rowsBetween(Window.unboundedPreceding, 0)
+    ahead = Window.partitionBy("key").orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, 0)
+    kept = lambda c: F.when(F.col("kept"), F.col(c))
+    cut = repeated.select("*", *(F.max(kept(c)).over(past).alias(f"{c}_before") for c in ("end", "last_word")),
+                          *(F.min(kept(c)).over(ahead).alias(f"{c}_after") for c in ("start", "word")))
+    left = lambda c, limit, inner: F.when(F.col("kept"), F.col(c)).otherwise(inner(c, limit)).alias(c)
+    pieces = cut.select(
+        "key", "place", "kept", left("start", "end_before", F.greatest), left("end", "start_after", F.least),
+        left("word", "last_word_before", F.greatest), left("last_word", "word_after", F.least)).filter("start < end")
+    begins = (F.lag("end").over(order) <= F.col("start")) | (F.lag("kept").over(order) != F.col("kept"))
+    runs = pieces.withColumn("begins", F.coalesce(begins, F.lit(True)).cast("int"))
     runs = runs.withColumn("run", F.sum("begins").over(order))
     return runs.groupBy("key", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-        F.first("kept").alias("kept")).filter(F.col("words") >= min_words).drop("run")
+        F.min("start").alias("start"), F.max("end").alias("end"),
+        (F.max("last_word") - F.min("word")).alias("words"), F.first("kept").alias("kept")).drop("run")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       min_words: int = MIN_WORDS) -> DataFrame:
     """Where documents repeat each other: ``id_col, start, end, words, kept``.
 
-    Places are code points, ends exclusive. ``kept`` marks the one copy of a passage that
-    stays when the others are removed. Repetition within one document doesn't count. Null
+    Places are code points, ends exclusive. A passage has at least ``min_words`` words in the
+    same sequence as another document. ``kept`` marks the one copy of it that stays when the
+    others are removed; a copy of which only a part stays is listed in parts, which may be
+    shorter. Repetition within one document doesn't count. Null
     and empty texts have no passages; null ids are reported as null. Repeated equal rows are
     one document, whose passages are listed once for each row.
     """

@@ -1,8 +1,9 @@
 import random
+from collections import Counter
 
 import numpy as np
 
-from airlake.llm.repeated_passages import chunks, cuts, remove_repeats, repeated_passages
+from airlake.llm.repeated_passages import chunks, cuts, remove_repeats, repeated_passages, stretches
 
 SCHEMA = "doc_id long, text string, key string, start int"
 
@@ -42,6 +43,52 @@ def test_removal_keeps_one_copy_and_all_other_text(spark):
         assert left[i].startswith(before) and left[i].endswith(after)
 
 
+def test_words_repeated_in_different_documents_are_no_passage(spark):
+    """Made-up texts: each part of the first one is in another document, but never two of them."""
+    draw = random.Random(7)
+    parts = [words(draw, 20) for _ in range(8)]
+    rows = [(0, " ".join(parts), None, 0)]
+    rows += [(i, f"{words(draw, 40)} {p} {words(draw, 40)}", None, 0) for i, p in enumerate(parts, 1)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert repeated_passages(docs).collect() == []
+    assert {r.doc_id: r.text for r in remove_repeats(docs).collect()} == {r[0]: r[1] for r in rows}
+
+
+def test_part_of_a_passage_elsewhere_does_not_hide_its_holders(spark):
+    """Made-up texts: many documents also hold a short middle part of what two others share."""
+    draw = random.Random(8)
+    passage = words(draw, 56)
+    middle = " ".join(passage.split()[18:38])
+    rows = [(i, f"{words(draw, 40)} {passage if i < 2 else middle} {words(draw, 40)}", None, 0) for i in range(30)]
+    found = repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.kept) for r in found) in ([(0, False), (1, True)], [(0, True), (1, False)])
+
+
+def test_overlapping_passages_stay_whole_once(spark):
+    """Made-up texts cut from one long text at different places."""
+    draw = random.Random(9)
+    source = words(draw, 600).split()
+    rows = []
+    for i in range(25):
+        low = draw.randrange(450)
+        rows.append((i, " ".join([words(draw, 20), *source[low:low + draw.randint(60, 150)], words(draw, 20)]), None, 0))
+    left = [r.text for r in remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()]
+    held = Counter()
+    for _, text, *_ in rows:
+        digests, starts, ends, counts = chunks(np.frombuffer(text.encode(), np.uint8))
+        _, first, end = stretches(digests, counts, 30)
+        held.update({text[starts[a]:ends[b - 1]] for a, b in zip(first, end)})
+    repeated = [part for part, holders in held.items() if holders > 1]
+    assert len(repeated) > 80 and all(any(part in text for text in left) for part in repeated)
+    assert sum(map(len, left)) < 0.6 * sum(len(r[1]) for r in rows)
+
+
+def test_stretches_reach_both_ends():
+    counts = np.array([20, 10, 5, 0, 40, 3])
+    _, first, end = stretches(np.arange(6), counts, 30)
+    assert set(zip(first.tolist(), end.tolist())) == {(0, 2), (0, 3), (0, 4), (1, 5), (2, 5), (3, 5), (4, 5), (4, 6)}
+
+
 def test_insertion_changes_few_chunks():
     text = words(random.Random(5), 3000)
     digests = lambda t: set(chunks(np.frombuffer(t.encode(), np.uint8))[0].tolist())
