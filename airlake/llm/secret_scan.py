@@ -2,8 +2,9 @@
 
 Three kinds are found by their format: values assigned to a name such as ``password``,
 access key ids, and long hexadecimal numbers. A small convolutional network then looks at
-every other candidate, a run of twelve or more key characters with a digit among them,
-together with the text around it. It learns from the findings of the first two kinds,
+every other candidate, a run of twelve or more key characters that the formats leave,
+together with the text around it. Long candidates are looked at in overlapping windows, of
+which the highest score counts. It learns from the findings of the first two kinds,
 against candidates that match no format. Its threshold is the highest that still finds
 the wanted share of findings it hasn't learnt from.
 """
@@ -28,7 +29,6 @@ NAME_PARTS = ("passw", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEXADECIMAL = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
-DIGIT = re.compile(r"[0-9]")
 
 BEFORE, WIDTH = 24, 72       # characters of context before a candidate, and in all
 FILTERS, REACH = 24, 5
@@ -48,9 +48,15 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
     return [(KINDS[k], start, end) for start, k, end in sorted(found)]
 
 
-def candidates(text: str) -> list[tuple[int, int]]:
-    """Spans that the network looks at."""
-    return [m.span() for m in CANDIDATE.finditer(text) if DIGIT.search(text, *m.span())]
+def candidates(text: str, known: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
+    """Spans that the network looks at: runs of key characters outside the ``known`` spans."""
+    rest, done = [], 0
+    for _, start, end in known:
+        if end > done:
+            start = max(start, done)
+            rest += [text[done:start], " " * (end - start)]
+            done = end
+    return [m.span() for m in CANDIDATE.finditer("".join([*rest, text[done:]]))]
 
 
 def window(text: str, start: int) -> bytes:
@@ -60,6 +66,12 @@ def window(text: str, start: int) -> bytes:
     return (b"\0" * (BEFORE - start + low) + part).ljust(WIDTH, b"\0")
 
 
+def windows_of(text: str, start: int, end: int) -> list[bytes]:
+    """Windows that overlap by half and together show all of a candidate."""
+    step = (WIDTH - BEFORE) // 2
+    return [window(text, at) for at in range(start, max(start + 1, end - step), step)]
+
+
 def _overlaps(span: tuple[int, int], others: list[tuple[str, int, int]]) -> bool:
     return any(start < span[1] and span[0] < end for _, start, end in others)
 
@@ -67,12 +79,13 @@ def _overlaps(span: tuple[int, int], others: list[tuple[str, int, int]]) -> bool
 def labelled_windows(text: str) -> Iterator[tuple[bytes, int]]:
     """Windows of assigned values and access keys (1) and of candidates without a format (0)."""
     known = known_spans(text)
-    sure = [k for k in known if k[0] != "hex"]
-    for span in candidates(text):
-        if _overlaps(span, sure):
-            yield window(text, span[0]), 1
-        elif not _overlaps(span, known):
-            yield window(text, span[0]), 0
+    for kind, start, end in known:
+        if kind != "hex":
+            value = ASSIGNED.match(text, start).start(2) if kind == "assign" else start
+            yield from ((w, 1) for w in windows_of(text, value, end))
+    for span in candidates(text, []):
+        if not _overlaps(span, known):
+            yield from ((w, 0) for w in windows_of(text, *span))
 
 
 def _codes(windows: list[bytes]) -> np.ndarray:
@@ -192,12 +205,14 @@ def fit_secret_network(docs: DataFrame, text_col: str = "text", recall: float =
 def all_spans(texts: list[str], network: Network) -> list[list[dict]]:
     """Known and network spans of each text."""
     known = [known_spans(t) for t in texts]
-    looked_at = [(i, span) for i, text in enumerate(texts) for span in candidates(text)
-                 if not _overlaps(span, known[i])]
+    looked_at = [(i, span) for i, text in enumerate(texts) for span in candidates(text, known[i])]
     out = [[{"kind": k, "start": a, "end": b, "score": 1.0} for k, a, b in spans] for spans in known]
     if looked_at:
-        chances = network.probabilities([window(texts[i], span[0]) for i, span in looked_at])
-        for (i, (start, end)), chance in zip(looked_at, chances.tolist()):
+        seen = [windows_of(texts[i], *span) for i, span in looked_at]
+        different = list(dict.fromkeys(w for part in seen for w in part))
+        chances = dict(zip(different, network.probabilities(different).tolist()))
+        for (i, (start, end)), part in zip(looked_at, seen):
+            chance = max(chances[w] for w in part)
             if chance >= network.threshold:
                 out[i].append({"kind": KINDS[3], "start": start, "end": end, "score": chance})
     return [sorted(spans, key=lambda s: (s["start"], KINDS.index(s["kind"]))) for spans in out]

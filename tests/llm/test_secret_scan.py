@@ -38,6 +38,23 @@ def test_network_finds_held_out_secrets_without_their_format(network):
     assert (network.probabilities(others) >= network.threshold).mean() < 0.05
 
 
+class Finder(Network):
+    """Finds windows that hold a whole made-up key."""
+
+    def probabilities(self, windows):
+        return np.array([float(b"QwErTyUiOpAsDfGh" in w) for w in windows])
+
+
+@pytest.mark.parametrize("text", [
+    "see /webhooks/123456789012345678/QwErTyUiOpAsDfGh now", "key QwErTyUiOpAsDfGh",
+    "/a/long/path" * 9 + "/QwErTyUiOpAsDfGh/" + "and/more" * 9, "token=abcdefabcdef12 QwErTyUiOpAsDfGh"])
+def test_every_part_of_a_text_is_looked_at(text):
+    network = Finder.new()
+    network.threshold = 0.5
+    [found] = all_spans([text], network)
+    assert ["QwErTyUiOpAsDfGh" in text[s["start"]:s["end"]] for s in found if s["kind"] == "network"] == [True]
+
+
 def test_gradients_equal_finite_differences():
     network = Network.new(3)
     draw = np.random.default_rng(0)
