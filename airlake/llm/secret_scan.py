@@ -114,6 +114,7 @@ class Network:
     output: np.ndarray          # for the maxima, the means and a constant
     scale: float = 1.0
     threshold: float = 2.0      # above every probability: finds nothing
+    precision: float = 1.0      # share of positives in what it finds among windows set aside
 
     @classmethod
     def new(cls, seed: int = 0) -> Network:
@@ -156,6 +157,8 @@ class Network:
 def train_network(windows: list[bytes], labels: np.ndarray, recall: float = 0.99, epochs: int = 8) -> Network:
     """A network whose threshold finds at least ``recall`` of the positives set aside.
 
+    The threshold is as low as that takes; ``precision`` says what it costs.
+
     With no positives or no negatives there is nothing to tell apart, and it finds nothing.
     """
     network, draw = Network.new(), np.random.default_rng(1)
@@ -180,8 +183,10 @@ def train_network(windows: list[bytes], labels: np.ndarray, recall: float = 0.99
     scales = np.geomspace(0.05, 5, 60)
     losses = [np.logaddexp(0, -s * scores * (2 * truth - 1)).sum() for s in scales]
     network.scale = float(scales[int(np.argmin(losses))])
-    positives = np.sort(network.probabilities(held)[truth == 1])
-    network.threshold = float(max(0.5, positives[int((1 - recall) * len(positives))]))
+    chances = network.probabilities(held)
+    positives = np.sort(chances[truth == 1])
+    network.threshold = float(positives[int((1 - recall) * len(positives))])
+    network.precision = float(truth[chances >= network.threshold].mean())
     return network
 
 

@@ -87,6 +87,17 @@ def test_odd_documents(spark, network, odd_texts):
     assert scan_secrets(docs.limit(0), network).collect() == []
 
 
+def test_threshold_finds_the_wanted_share_of_unusual_secrets():
+    """Every tenth made-up secret looks like ordinary text."""
+    draw = random.Random(4)
+    labels = np.array([float(i % 3 == 0) for i in range(3000)])
+    windows = ["".join(draw.choices("ABC123" if i % 3 == 0 and i % 10 else "aeiou ", k=72)).encode() for i in range(3000)]
+    network = train_network(windows, labels)
+    found = network.probabilities(windows) >= network.threshold
+    assert found[labels == 1].mean() > 0.96
+    assert network.precision == pytest.approx(labels[found].mean(), abs=0.1)
+
+
 def test_nothing_to_learn_from():
     network = train_network([b"\0" * 72] * 9, np.zeros(9))
     assert all_spans(["look 1234567890123 here and abc1234567890xyz"], network) == [[]]
