@@ -12,6 +12,7 @@ the wanted share of findings it hasn't learnt from.
 from __future__ import annotations
 
 import re
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,8 +33,8 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
 
 BEFORE, WIDTH = 24, 72       # characters of context before a candidate, and in all
 FILTERS, REACH = 24, 5
-SAMPLE_DOCUMENTS = 30_000    # documents whose findings the network learns from, about
-SAMPLE_FINDINGS = 20_000     # findings that reach the session that trains, at most
+SAMPLE_DOCUMENTS = 30_000    # documents whose other candidates the network learns from, about
+SAMPLE_FINDINGS = 20_000     # windows that reach the session that trains, at most; half of them secrets
 SPANS = "array<struct<kind string, start int, end int, score double>>"
 
 
@@ -162,8 +163,12 @@ def train_network(windows: list[bytes], labels: np.ndarray, recall: float = 0.99
     With no positives or no negatives there is nothing to tell apart, and it finds nothing.
     """
     network, draw = Network.new(), np.random.default_rng(1)
-    aside = draw.random(len(labels)) < 0.25
+    aside = np.zeros(len(labels), bool)
+    for label in (0, 1):                    # a quarter of each, so that few secrets are on both sides
+        own = draw.permutation(np.flatnonzero(labels == label))
+        aside[own[:-(-len(own) // 4)]] = True
     if min(labels[~aside].sum(), (1 - labels[~aside]).sum(), labels[aside].sum(), (1 - labels[aside]).sum()) < 1:
+        warnings.warn("Too few secrets or other candidates to learn from: only known formats will be found")
         return network
     codes, known = _codes(windows)[~aside], labels[~aside]
     share = known.mean()
@@ -191,19 +196,26 @@ def train_network(windows: list[bytes], labels: np.ndarray, recall: float = 0.99
 
 
 def fit_secret_network(docs: DataFrame, text_col: str = "text", recall: float = 0.99) -> Network:
-    """A network trained on the findings in about ``SAMPLE_DOCUMENTS`` documents."""
+    """A network trained on secrets of all documents and other candidates of a sample.
+
+    The sample has about ``SAMPLE_DOCUMENTS`` documents. Of either kind, at most half of
+    ``SAMPLE_FINDINGS`` different windows are used.
+    """
     texts = docs.select(F.col(text_col).alias("text"))
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, texts.count()))
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [x for t in batch.column(0) for x in labelled_windows(t.as_py() or "")]
-            yield pa.record_batch([pa.array([x[0] for x in found], pa.binary()),
-                                   pa.array([x[1] for x in found], pa.int32())], ["window", "label"])
+    def windows(of: DataFrame, wanted: int) -> list[bytes]:
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [w for t in batch.column(0) for w, label in labelled_windows(t.as_py() or "") if label == wanted]
+                yield pa.record_batch([pa.array(found, pa.binary())], ["window"])
+
+        found = of.mapInArrow(find, "window binary").distinct().limit(SAMPLE_FINDINGS // 2).toArrow()
+        return found["window"].to_pylist()
 
-    found = (texts.filter(F.rand(0) < share).mapInArrow(find, "window binary, label int")
-             .groupBy("window").agg(F.max("label").alias("label")).limit(SAMPLE_FINDINGS).toArrow())
-    pairs = sorted(zip(found["window"].to_pylist(), found["label"].to_pylist()))
+    secrets = set(windows(texts, 1))
+    pairs = sorted([(w, 1) for w in secrets]
+                   + [(w, 0) for w in windows(texts.filter(F.rand(0) < share), 0) if w not in secrets])
     return train_network([w for w, _ in pairs], np.array([label for _, label in pairs], float), recall)
 
 

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from airlake.llm import secret_scan
 from airlake.llm.secret_scan import (Network, all_spans, fit_secret_network, known_spans, redact,
                                      scan_secrets, train_network, window, _codes)
 
@@ -98,6 +99,14 @@ def test_threshold_finds_the_wanted_share_of_unusual_secrets():
     assert network.precision == pytest.approx(labels[found].mean(), abs=0.1)
 
 
+def test_learns_from_rare_secrets(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "SAMPLE_DOCUMENTS", 100)
+    rows = made_up_documents(4000, 5)
+    rows = [r for r in rows if '"' not in r[1]] + [r for r in rows if '"' in r[1]][:8]
+    assert fit_secret_network(spark.createDataFrame(rows, "doc_id long, text string")).threshold <= 1
+
+
 def test_nothing_to_learn_from():
-    network = train_network([b"\0" * 72] * 9, np.zeros(9))
+    with pytest.warns(UserWarning, match="Too few secrets"):
+        network = train_network([b"\0" * 72] * 9, np.zeros(9))
     assert all_spans(["look 1234567890123 here and abc1234567890xyz"], network) == [[]]
