@@ -114,7 +114,7 @@ def shingles(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nda
         return np.zeros(0, np.uint64), out_offsets
     weights = powers(0xD6E8FEB86659FD93, size)
     total = np.zeros(len(hashes), np.uint64)
-    for i in range(size):
+    for i in range(min(size, len(hashes))):
         total[:len(hashes) - i] += hashes[i:] * weights[i]
     starts = np.repeat(offsets[:-1] - out_offsets[:-1], runs) + np.arange(out_offsets[-1])
     out = mix(total[starts] + _U(size))

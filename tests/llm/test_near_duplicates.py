@@ -57,6 +57,11 @@ def test_odd_documents(spark, odd_texts):
     assert near.near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_one_short_text_alone(spark):
+    docs = spark.createDataFrame([(1, "hello world")], "doc_id long, text string")
+    assert [tuple(r) for r in near.near_duplicates(docs).collect()] == [(1, 1, 1, True)]
+
+
 def test_components_of_chains_and_stars(spark):
     draw = random.Random(4)
     chain = list(range(100, 160))
