@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlake import schemas
-from airlake.sources.pages import for_endpoint, latest_landing, results_of
+from airlake.sources.pages import for_endpoint, latest_landing, with_results
 
 
 @dataclass(frozen=True)
@@ -43,8 +43,8 @@ def location_pages(pages: DataFrame, country: str | None = "US") -> DataFrame:
 
 def locations(pages: DataFrame, country: str | None = "US") -> DataFrame:
     """One row per location element of the country's location pages, sensors nested."""
-    rows = location_pages(pages, country).select(
-        F.explode(results_of(F.col("body"), schemas.LOCATION_RESULT)).alias("loc"))
+    rows = with_results(location_pages(pages, country), schemas.LOCATION_RESULT).select(
+        F.explode("results").alias("loc"))
     return rows.select(
         F.col("loc.id").alias("location_id"), F.col("loc.name").alias("name"),
         F.col("loc.coordinates.latitude").alias("lat"),
@@ -117,8 +117,8 @@ def parameter_catalog(pages: DataFrame) -> DataFrame:
     Per page number the latest landing is used, and only if its status is 200.
     """
     latest = latest_landing(for_endpoint(pages, "parameters"), [F.col("page")])
-    rows = latest.where(F.col("status") == 200).select(
-        F.explode(results_of(F.col("body"), schemas.PARAMETER_RESULT)).alias("p"))
+    rows = with_results(latest.where(F.col("status") == 200), schemas.PARAMETER_RESULT).select(
+        F.explode("results").alias("p"))
     return rows.select("p.id", "p.name", "p.displayName", "p.units", "p.description")
 
 
@@ -126,6 +126,4 @@ def country_list(pages: DataFrame) -> DataFrame:
     """``id, code, name`` of the countries list (latest status-200 landing per page)."""
     rows = for_endpoint(pages, "countries").where(F.col("status") == 200)
     latest = latest_landing(rows, [F.col("page")])
-    return latest.select(
-        F.explode(results_of(F.col("body"), schemas.COUNTRY_RESULT)).alias("c")
-    ).select("c.id", "c.code", "c.name")
+    return with_results(latest, schemas.COUNTRY_RESULT).select(F.explode("results").alias("c")).select("c.id", "c.code", "c.name")

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from airlake import schemas
 from airlake.functions import request_window, utc_instant
-from airlake.sources.pages import for_endpoint, result_count, results_of
+from airlake.sources.pages import for_endpoint, with_results
 
 PULL_KEYS = ["endpoint", "sensor_id", "window_from", "window_to"]
 MAX_PAGES = 100
@@ -58,12 +58,11 @@ def _is_bad(status: Column, n_results: Column) -> Column:
     return ~F.coalesce(ok, F.lit(False))
 
 
-def page_meta(pages: DataFrame, endpoint: str = "hours",
-              result_type: str = schemas.MEASUREMENT_RESULT) -> DataFrame:
+def page_meta(pages: DataFrame, endpoint: str = "hours") -> DataFrame:
     """Landed pages of an endpoint reduced to metadata: the body becomes a result count."""
-    return (with_pull_window(for_endpoint(pages, endpoint))
+    return (with_results(with_pull_window(for_endpoint(pages, endpoint)))
             .select(*PULL_KEYS, "page", "response_id", "status", "quota_remaining",
-                    "fetched_at", result_count(F.col("body"), result_type).alias("n_results")))
+                    "fetched_at", F.array_size("results").alias("n_results")))
 
 
 def outcomes_of(meta: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
@@ -92,15 +91,13 @@ def outcomes_of(meta: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
             .withColumn("stops", contiguous & (bad == 1) & (bad_before == 0)))
 
 
-def page_outcomes(pages: DataFrame, endpoint: str = "hours",
-                  result_type: str = schemas.MEASUREMENT_RESULT,
-                  max_pages: int = MAX_PAGES) -> DataFrame:
+def page_outcomes(pages: DataFrame, endpoint: str = "hours", max_pages: int = MAX_PAGES) -> DataFrame:
     """One row per landed page of an endpoint (latest landing), with its outcome.
 
     Columns: the pull key, ``page``, ``response_id``, ``status``,
     ``quota_remaining``, ``fetched_at``, ``n_results``, ``accepted`` and ``stops``.
     """
-    return outcomes_of(page_meta(pages, endpoint, result_type), max_pages)
+    return outcomes_of(page_meta(pages, endpoint), max_pages)
 
 
 def accepted_pages(pages: DataFrame, endpoint: str = "hours",
@@ -176,11 +173,11 @@ def pull_results(pages: DataFrame, endpoint: str = "hours",
     reading columns. Nothing is cleaned; an absent object gives nulls.
     """
     in_range = F.col("page").between(1, max_pages)
-    results = results_of(F.col("body"), schemas.MEASUREMENT_RESULT)
-    parsed = (with_pull_window(for_endpoint(pages, endpoint)).where(in_range)
+    landed = with_pull_window(for_endpoint(pages, endpoint)).where(in_range)
+    parsed = (with_results(landed, schemas.MEASUREMENT_RESULT)
               .select(*PULL_KEYS, "page", "response_id", "fetched_at", "status",
-                      result_count(F.col("body"), schemas.MEASUREMENT_RESULT).alias("n_results"),
-                      F.transform(results, lambda r: F.struct(*result_columns(r))).alias("_readings")))
+                      F.array_size("results").alias("n_results"),
+                      F.transform("results", lambda r: F.struct(*result_columns(r))).alias("_readings")))
     accepted = outcomes_of(parsed, max_pages).where("accepted")
     rows = accepted.select(*PULL_KEYS, "page", "response_id", "fetched_at", F.explode("_readings").alias("_r"))
     return rows.select(*PULL_KEYS, "page", "response_id", "fetched_at", "_r.*").select(

@@ -170,19 +170,17 @@ def first_measurements(spark: SparkSession, root: str, n: int = 100) -> DataFram
 
 def page_result_counts(spark: SparkSession, root: str) -> DataFrame:
     """Every landed response with the number of results it carries (null if none)."""
-    return pages(spark, root).select(
-        "response_id", "endpoint", "sensor_id", "page", "status",
-        page_source.result_count(F.col("body")).alias("n_results"))
+    return page_source.with_results(pages(spark, root)).select(
+        "response_id", "endpoint", "sensor_id", "page", "status", F.array_size("results").alias("n_results"))
 
 
 def malformed_pages(spark: SparkSession, root: str) -> DataFrame:
     """Status-200 responses whose body is not a readable page, written apart."""
     run = Run(spark, "malformed_pages")
     landed = pages(spark, root)
-    bad = landed.where((F.col("status") == 200)
-                       & page_source.result_count(F.col("body")).isNull())
-    quarantined = bad.select("response_id", "endpoint", "sensor_id", "page",
-                             F.coalesce(F.length("body"), F.lit(0)).cast("int").alias("body_chars"))
+    sized = landed.where("status = 200").withColumn("body_chars", F.coalesce(F.length("body"), F.lit(0)).cast("int"))
+    quarantined = page_source.with_results(sized).where("results is null").select(
+        "response_id", "endpoint", "sensor_id", "page", "body_chars")
     quarantined.write.mode("overwrite").parquet(run.path("quarantine"))
     return spark.read.parquet(run.path("quarantine"))
 

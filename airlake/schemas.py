@@ -90,15 +90,6 @@ PARAMETER_RESULT = (
 
 COUNTRY_RESULT = "struct<id:bigint,code:string,name:string>"
 
-# Any page: only the length of ``results`` is needed, whatever its elements are.
-ANY_RESULTS = "struct<results:array<string>>"
-
-
-def page_schema(result_type: str) -> str:
-    """The JSON envelope ``{"meta": ..., "results": [...]}`` around a result type."""
-    return f"struct<results:array<{result_type}>>"
-
-
 CATALOG = T.StructType([
     T.StructField("sensor_id", T.LongType()),
     T.StructField("location_id", T.LongType()),

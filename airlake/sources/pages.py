@@ -10,7 +10,8 @@ Parsing uses ``from_json`` with an explicit schema of only the fields the jobs
 read. ``results`` is null for a body that is not valid JSON, not an object, or
 an object without a ``results`` array, which is exactly the "unreadable page"
 case of the pull rules. The parser would stop at the end of the first value and
-let any text follow it, so the body is parsed as the only element of an array.
+let any text follow it, so the body is parsed as the first of two elements of an
+array, whose second is a mark that must come out of it again.
 """
 
 from __future__ import annotations
@@ -29,22 +30,35 @@ def for_endpoint(pages: DataFrame, endpoint: str) -> DataFrame:
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def results_of(body: Column, result_type: str) -> Column:
-    """The ``results`` array of a body, typed; null when the body is unreadable."""
-    whole = F.concat(F.lit("["), body, F.lit("]"))
-    values = F.from_json(whole, f"array<{schemas.page_schema(result_type)}>", STRICT_JSON)
-    return F.when(F.size(values) == 1, F.get(values, F.lit(0)).getField("results"))
+# The least that tells a page from other text: elements are skipped, not read.
+ANY_RESULT = "struct<_:string>"
 
 
-def result_count(body: Column, result_type: str = "string") -> Column:
-    """Number of results in a body; null when it carries no readable array.
+def _marked(body: Column, result_type: str) -> Column:
+    """The body and its mark, parsed as one array; null when they aren't JSON."""
+    whole = F.concat(F.lit("["), body, F.lit(',{"body_length":'), F.length(body), F.lit("}]"))
+    return F.from_json(whole, f"array<struct<results:array<{result_type}>,body_length:bigint>>", STRICT_JSON)
 
-    Any array counts, whatever its elements. ``result_type`` only saves a second
-    parse where the job reads results of that type anyway.
+
+def _results(marked: Column, body: Column) -> Column:
+    last = F.get(marked, F.lit(1)).getField("body_length")
+    return F.when((F.size(marked) == 2) & (last == F.length(body)), F.get(marked, F.lit(0)).getField("results"))
+
+
+def with_results(pages: DataFrame, result_type: str = ANY_RESULT) -> DataFrame:
+    """``pages`` with ``results`` in place of ``body``: null where no array is readable.
+
+    Any array counts, whatever its elements. Elements that aren't objects are null, or
+    hold nulls only. Bodies are parsed once; only those with such an element, or without
+    readable results, are parsed again as plain text. Each step has a column of its own,
+    since Spark repeats an expression for every use within one ``select``.
     """
-    typed, plain = results_of(body, result_type), results_of(body, "string")
-    return (F.when(typed.isNotNull(), F.size(typed))
-            .when(plain.isNotNull(), F.size(plain)).cast("int"))
+    body = F.col("body")
+    each = F.transform(_results(_marked(body, "string"), body),
+                       lambda text: F.from_json(text, result_type, STRICT_JSON))
+    return (pages.withColumn("_marked", _marked(body, result_type))
+            .withColumn("results", F.coalesce(_results(F.col("_marked"), body), each))
+            .drop("body", "_marked"))
 
 
 def latest_landing(pages: DataFrame, keys: list[Column | str]) -> DataFrame:

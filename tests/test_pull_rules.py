@@ -93,9 +93,17 @@ def test_accepted_pages_lists_each_accepted_page(spark):
 def test_only_whole_json_bodies_count(spark):
     good = body([hourly_result(0)])
     bodies = [good, good.replace('"', "'"), good.replace('"value": 1.0', '"value": NaN'), good + "<html>",
-              good + "," + good, '{"results":[1,2]}', "[]", None]
+              good + "," + good, '{"results":[1,2]}', "[]", None, good + "]", good + "] more",
+              good + ',{"body_length":1}]', "]", f"{good}\n"]
     rows = pages_df(spark, [dict(sensor_id=i, page=1, body=b) for i, b in enumerate(bodies)])
-    assert {r["sensor_id"]: r["n_results"] for r in pulls.accepted_pages(rows).collect()} == {0: 1, 5: 2}
-    assert [r["sensor_id"] for r in readings.flatten_hourly(rows).collect()] == [0]
+    assert {r["sensor_id"]: r["n_results"] for r in pulls.accepted_pages(rows).collect()} == {0: 1, 5: 2, 12: 1}
     reasons = {r["sensor_id"]: r["stop_reason"] for r in pulls.pull_report(rows).collect()}
-    assert {i for i, reason in reasons.items() if reason == "bad_body"} == {1, 2, 3, 4, 6, 7}
+    assert {i for i, reason in reasons.items() if reason == "bad_body"} == set(range(len(bodies))) - {0, 5, 12}
+
+
+def test_every_result_is_a_reading_even_if_it_is_no_object(spark):
+    results = '{"results":[5,{"value":2.5},null,"text",[1]]}'
+    rows = pages_df(spark, [dict(sensor_id=1, page=1, body=results)])
+    values = [r["value"] for r in readings.flatten_hourly(rows).collect()]
+    assert values == [None, 2.5, None, None, None]
+    assert pulls.pull_report(rows).first()["records"] == len(values)
