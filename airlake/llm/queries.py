@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.llm.byte_bpe import Codec, Ranks, encode_documents
+from airlake.llm.collocations import collocations
 from airlake.llm.language_id import fit_language_model, identify_languages
 from airlake.llm.near_duplicates import near_duplicates
 from airlake.llm.neighbour_graph import nearest_neighbours
 from airlake.llm.packing import pack_documents
 from airlake.llm.repeated_passages import repeated_passages
+from airlake.llm.resampling import resample
 from airlake.llm.secret_scan import fit_secret_network, scan_secrets
+from airlake.llm.simhash_groups import fingerprint_groups
 from airlake.llm.token_counts import token_counts
 from airlake.llm.tokenizer_files import TokenizerFile
 from airlake.llm.training_shards import write_training_shards
@@ -119,3 +122,19 @@ def training_order(spark: SparkSession, folder: str) -> DataFrame:
     return write_training_shards(_table(spark, folder, "documents"),
                                  TokenizerFile.read(_tokenizer_path("byte_bpe_50k.json")),
                                  f"{run_dir(spark, 'training-order')}/shards")
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations(_table(spark, folder, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's score in a draw of the twentieth part most like the benchmark texts."""
+    drawn = resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), keep=["doc_id"])
+    return drawn.select("document.doc_id", "n_features", "weight", "score", "rank")
+
+
+def fingerprint_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint and its group of near duplicates by fingerprints."""
+    return fingerprint_groups(_table(spark, folder, "documents"))

@@ -8,8 +8,11 @@ its words. Texts come as Arrow string arrays, whose buffers are read in place.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SEGMENT_BYTES = 1 << 20     # bytes hashed at a time; bounds the temporary arrays
 _U = np.uint64
@@ -122,3 +125,14 @@ def shingles(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nda
         own = hashes[offsets[i]:offsets[i + 1]]
         out[out_offsets[i]] = mix((own * weights[:len(own)]).sum(dtype=np.uint64, keepdims=True) + _U(len(own)))[0]
     return out, out_offsets
+
+
+def text_slices(texts: pa.Array, most_bytes: int = 4 * SEGMENT_BYTES) -> Iterator[pa.Array]:
+    """``texts`` in runs of at most ``most_bytes``, or of one text that is longer."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    low = 0
+    while low < len(texts):
+        before = int(ends[low - 1]) if low else 0
+        high = max(low + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
+        yield texts[low:high]
+        low = high
