@@ -14,7 +14,7 @@ or in several neighbouring ones if they are many, and their counts are added up.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,10 +29,10 @@ from airlake.llm.workspace import Workspace
 
 LONGEST = 3                 # words of a phrase; as many ids fit 63 bits
 WORD_BITS = 21
-BURST = 4_096               # phrases in a table before it bursts
+BURST = 1 << 15             # phrases in a table before it bursts
 CAPACITY = 1_000_000        # phrases in a task's trie before it spills
 VOCABULARY = 1 << 20        # words that a task numbers before it starts anew
-STRETCH = 1 << 22           # bytes of text that are split into words at a time
+STRETCH = 1 << 20           # bytes of text that are split into words at a time
 FILTER_BITS = 1 << 26
 ROWS_AT_ONCE = 50_000
 PIECE_END = np.zeros(256, bool)
@@ -46,21 +46,31 @@ RUN = "lang string, phrase string, times long"
 class PhraseTrie:
     """How often phrases of ``size`` words occur. Ids of words start at 1.
 
-    A phrase is a number that holds the ids of its words, the first one highest. A table's
-    name is the part of that number that leads to it.
+    A phrase is a number that holds the ids of its words, the first one highest. Half an id
+    leads from each level to the next; a table's name is the part of the number that leads to it.
     """
 
     def __init__(self, size: int):
         self.size = size
-        self.ids: dict[tuple[str, bytes], int] = {}
-        self.tables: dict[int, Counter] = {}
-        self.depth = np.zeros(1 << WORD_BITS, np.uint8)     # words that lead to the table, by first word
-        self.paths = np.array([-1 << WORD_BITS * (size - d) for d in range(size)])
+        self.ids: dict[str, dict[bytes, int]] = {}
+        self.words = 0
+        self.tables: defaultdict[int, Counter] = defaultdict(Counter)
+        self.depth = np.zeros(1 << WORD_BITS, np.uint8)     # the level of a phrase's table, by its first word
+        bits = WORD_BITS * size
+        self.paths = np.array([-1 << bits - level * WORD_BITS // 2 for level in range(2 * size)])
         self.phrases = 0
 
     def number(self, lang: str, words: list[bytes]) -> np.ndarray:
         """The ids of words, new ones included."""
-        return np.array([self.ids.setdefault((lang, word), len(self.ids) + 1) for word in words], np.int64)
+        known = self.ids.setdefault(lang, {})
+        out = np.empty(len(words), np.int64)
+        for place, word in enumerate(words):
+            found = known.get(word)
+            if found is None:
+                self.words += 1
+                found = known[word] = self.words
+            out[place] = found
+        return out
 
     def add(self, phrases: np.ndarray) -> None:
         """Counts phrases, which repeat as often as they occur."""
@@ -68,7 +78,7 @@ class PhraseTrie:
         names = phrases & self.paths[self.depth[phrases >> WORD_BITS * (self.size - 1)]]
         starts = np.flatnonzero(np.diff(names, prepend=-1))
         for name, low, high in zip(names[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(names)]):
-            table = self.tables.setdefault(name, Counter())
+            table = self.tables[name]
             before = len(table)
             table.update(phrases[low:high].tolist())
             self.phrases += len(table) - before
@@ -76,18 +86,16 @@ class PhraseTrie:
                 self._burst(name)
 
     def _burst(self, name: int) -> None:
-        """Replaces a table by one for each next word, unless only the last word is left."""
-        first = name >> WORD_BITS * (self.size - 1)
-        depth = int(self.depth[first])
-        if depth == self.size - 1:
+        """Replaces a table by those of the next level, unless it is on the last."""
+        low = name >> WORD_BITS * (self.size - 1)
+        level = int(self.depth[low])
+        if level == len(self.paths) - 1:
             return
-        if depth:
-            self.depth[first] += 1
-        else:
-            self.depth[:] = 1
-        path = int(self.paths[depth + 1])
+        words = 1 << max(WORD_BITS - level * WORD_BITS // 2, 0)      # that lead to this table
+        self.depth[low:low + words] = level + 1
+        path = int(self.paths[level + 1])
         for phrase, times in self.tables.pop(name).items():
-            self.tables.setdefault(phrase & path, Counter())[phrase] = times
+            self.tables[phrase & path][phrase] = times
 
     def spill(self, keep: int = 0) -> Iterator[pa.RecordBatch]:
         """Takes out the largest subtrees, until at most ``keep`` phrases are left, as one sorted run."""
@@ -100,7 +108,12 @@ class PhraseTrie:
         phrases = np.fromiter((p for table in gone for p in table), np.int64)
         times = np.fromiter((n for table in gone for n in table.values()), np.int64)
         order = np.argsort(phrases)
-        langs, words = (pa.array(x, t) for x, t in zip(zip(*self.ids) if self.ids else ((), ()), (pa.string(), pa.binary())))
+        # Words are numbered in order, but each language has its own list.
+        langs, words = np.empty(self.words, object), np.empty(self.words, object)
+        for lang, known in self.ids.items() if gone else ():
+            places = np.fromiter(known.values(), np.int64, len(known)) - 1
+            langs[places], words[places] = lang, list(known)
+        langs, words = pa.array(langs, pa.string()), pa.array(words, pa.binary())
         for low in range(0, len(order), ROWS_AT_ONCE):
             part = phrases[order[low:low + ROWS_AT_ONCE]]
             ids = [(part >> WORD_BITS * i & (1 << WORD_BITS) - 1) - 1 for i in reversed(range(self.size))]
@@ -128,7 +141,7 @@ def stretch_words(data: np.ndarray, edges: np.ndarray) -> tuple[pa.DictionaryArr
     words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1,
                                   [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
     starts = np.flatnonzero(starts)
-    return words.dictionary_encode(), np.cumsum(PIECE_END[data] | begins[:-1])[starts], starts
+    return words.dictionary_encode(), np.cumsum(PIECE_END[data] | begins[:-1], dtype=np.int32)[starts], starts
 
 
 def stretches(texts: pa.Array, size: int) -> Iterator[tuple[pa.DictionaryArray, np.ndarray]]:
@@ -155,17 +168,23 @@ def stretches(texts: pa.Array, size: int) -> Iterator[tuple[pa.DictionaryArray,
 
 def _may_be_frequent(frequent: np.ndarray, lang: str, words: pa.DictionaryArray, ids: np.ndarray, size: int) -> np.ndarray:
     """Whether the run of ``size`` words that starts at each word may be frequent."""
-    texts = words.dictionary.to_pylist()
-    crcs = np.array([zlib.crc32(w) for w in texts], np.uint32)
-    spaced = np.array([zlib.crc32(b" " + w) for w in texts], np.uint32)
-    lengths = np.array([len(w) + 1 for w in texts], np.int64)
+    mask = np.uint32(8 * len(frequent) - 1)
+
+    def look_up(crcs: np.ndarray) -> np.ndarray:
+        place = (crcs ^ np.uint32(zlib.crc32(lang.encode()))) & mask
+        return (frequent[place >> 3] >> (place & 7) & 1).astype(bool)
+
+    crcs = np.array([zlib.crc32(w) for w in words.dictionary.to_pylist()], np.uint32)
+    if size == 1:
+        return look_up(crcs)[ids]
+    lengths = pc.binary_length(words.dictionary).to_numpy()
+    spaced = joined(np.full(len(crcs), zlib.crc32(b" "), np.uint32), crcs, lengths)
     number = max(len(ids) - size + 1, 0)
     found = crcs[ids[:number]]
     for i in range(1, size):
         following = ids[i:i + number]
-        found = joined(found, spaced[following], lengths[following])
-    place = (found ^ np.uint32(zlib.crc32(lang.encode()))) & np.uint32(8 * len(frequent) - 1)
-    return (frequent[place >> 3] >> (place & 7) & 1).astype(bool)
+        found = joined(found, spaced[following], lengths[following] + 1)
+    return look_up(found)
 
 
 def _counter(size: int, frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -177,7 +196,7 @@ def _counter(size: int, frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterat
             langs = batch.column(0).dictionary_encode()
             for place, lang in enumerate(langs.dictionary.to_pylist()):
                 for words, pieces in stretches(batch.column(1).filter(pc.equal(langs.indices, place)), size):
-                    if len(trie.ids) + len(words.dictionary) > VOCABULARY:
+                    if trie.words + len(words.dictionary) > VOCABULARY:
                         yield from trie.clear()
                     ids, number = words.indices.to_numpy().astype(np.int64), max(len(words) - size + 1, 0)
                     wanted = pieces[:number] == pieces[size - 1:]
@@ -185,8 +204,11 @@ def _counter(size: int, frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                         parts = _may_be_frequent(frequent.value, lang, words, ids, size - 1)
                         wanted &= parts[:-1] & parts[1:]
                     starts = np.flatnonzero(wanted)
-                    named = trie.number(lang, words.dictionary.to_pylist())[ids]
-                    trie.add(sum(named[starts + i] << WORD_BITS * (size - 1 - i) for i in range(size)))
+                    places = [ids[starts + i] for i in range(size)]
+                    used = np.flatnonzero(np.bincount(np.concatenate(places), minlength=1))
+                    named = np.zeros(len(words.dictionary) + 1, np.int64)
+                    named[used] = trie.number(lang, words.dictionary.take(pa.array(used)).to_pylist())
+                    trie.add(sum(named[p] << WORD_BITS * (size - 1 - i) for i, p in enumerate(places)))
                     if trie.phrases > CAPACITY:
                         yield from trie.spill(CAPACITY // 2)
         yield from trie.spill()
