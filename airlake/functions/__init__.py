@@ -7,6 +7,7 @@ from airlake.functions.expressions import (
     request_window,
     utc_instant,
     whole_hours_between,
+    window_bounds,
 )
 
 __all__ = [
@@ -16,4 +17,5 @@ __all__ = [
     "request_window",
     "utc_instant",
     "whole_hours_between",
+    "window_bounds",
 ]

@@ -32,6 +32,17 @@ def request_window(request: Column) -> tuple[Column, Column]:
     return window_from, window_to
 
 
+def window_bounds(window_from: Column, window_to: Column) -> tuple[Column, Column]:
+    """First and last instant of a requested window, both included; null where a bound is open.
+
+    Bounds are UTC unless they carry an offset. An end that is only a date means that whole
+    day. A text that is no time leaves its side open.
+    """
+    end = utc_instant(window_to)
+    whole_day = window_to.rlike(r"^\s*\d{4}-\d{2}-\d{2}\s*$")
+    return utc_instant(window_from), F.when(whole_day, end + F.expr("INTERVAL '23:59:59.999999' HOUR TO SECOND")).otherwise(end)
+
+
 def label_date(text: Column) -> Column:
     """``yyyyMMdd`` of a date or date-time text as written, with no zone shift.
 

@@ -59,6 +59,21 @@ def start_row(spark, job_name: str, start_time, notes: str | None = None,
         _null("source_end_time"))
 
 
+def dated_rows(runs: DataFrame, job_name: str, start_time, end_time=None) -> DataFrame:
+    """Ledger rows of runs that make up for those of earlier dates, one for each ``run_date``.
+
+    Without ``end_time`` they are RUNNING rows, else closing rows with the counts and times in
+    ``runs``. The date is part of the job id, since such runs start together.
+    """
+    closed = end_time is not None
+    return runs.select(
+        F.concat_ws("_", job_id_for(F.lit(start_time)), F.date_format("run_date", "yyyyMMdd")).alias("job_id"),
+        F.lit(job_name).alias("job_name"), F.lit(start_time).alias("start_time"),
+        F.lit(end_time).cast("timestamp").alias("end_time"), F.lit(SUCCESS if closed else RUNNING).alias("status"),
+        F.concat(F.lit("Run of "), F.col("run_date").cast("string")).alias("notes"), _null("error_message"),
+        *[c if closed else _null(c) for c in ("rows_inserted", "source_start_time", "source_end_time")])
+
+
 def closing_rows(outcomes: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(closing ledger rows, rejected outcomes with a reason).
 

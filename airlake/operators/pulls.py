@@ -65,19 +65,19 @@ def page_meta(pages: DataFrame, endpoint: str = "hours") -> DataFrame:
                     "fetched_at", F.array_size("results").alias("n_results")))
 
 
-def outcomes_of(meta: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+def outcomes_of(meta: DataFrame, max_pages: int = MAX_PAGES, keys: list[str] = PULL_KEYS) -> DataFrame:
     """Latest landing of each page of :func:`page_meta` rows, with its outcome.
 
     Adds ``accepted`` (the page is part of the accepted prefix) and ``stops``
-    (the page that ended the pull).
+    (the page that ended the pull). ``keys`` name a pull, or one of its states.
     """
-    by_landing = Window.partitionBy(*PULL_KEYS).orderBy(
+    by_landing = Window.partitionBy(*keys).orderBy(
         F.col("page"), F.col("fetched_at").desc(), F.col("response_id").desc())
     latest = (meta.withColumn("_prev_page", F.lag("page").over(by_landing))
               .where(F.col("_prev_page").isNull() | (F.col("_prev_page") != F.col("page")))
               .drop("_prev_page"))
 
-    by_page = Window.partitionBy(*PULL_KEYS).orderBy("page")
+    by_page = Window.partitionBy(*keys).orderBy("page")
     upto_here = by_page.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before_here = by_page.rowsBetween(Window.unboundedPreceding, -1)
     in_range = (F.col("page") >= 1) & (F.col("page") <= max_pages)
@@ -118,8 +118,9 @@ def pull_report(pages: DataFrame, endpoint: str = "hours",
     return report_of(page_outcomes(pages, endpoint, max_pages=max_pages), max_pages)
 
 
-def report_of(outcomes: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """The pull report of :func:`outcomes_of` rows, one row per pull."""
+def report_of(outcomes: DataFrame, max_pages: int = MAX_PAGES, also: dict[str, Column] | None = None) -> DataFrame:
+    """The pull report of :func:`outcomes_of` rows, one row per pull, with further aggregates ``also``."""
+    also = also or {}
     stop = F.max(F.when(F.col("stops"), F.struct(
         F.col("status"), F.col("n_results"), F.col("quota_remaining"))))
     last = F.max(F.when(F.col("accepted"), F.struct(
@@ -128,7 +129,7 @@ def report_of(outcomes: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
         F.count_if(F.col("accepted")).cast("int").alias("pages_accepted"),
         F.coalesce(F.sum(F.when(F.col("accepted"), F.col("n_results"))), F.lit(0))
         .cast("bigint").alias("records"),
-        stop.alias("_stop"), last.alias("_last"))
+        stop.alias("_stop"), last.alias("_last"), *[value.alias(name) for name, value in also.items()])
     capped = F.col("pages_accepted") >= max_pages
     reason = (F.when(capped, F.lit(PAGE_CAP))
               .when(F.col("_stop").isNull(), F.lit(MISSING_PAGE))
@@ -142,7 +143,7 @@ def report_of(outcomes: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
         F.when(use_stop, F.col("_stop.status")).otherwise(F.col("_last.status"))
         .alias("last_status"),
         F.when(use_stop, F.col("_stop.quota_remaining"))
-        .otherwise(F.col("_last.quota_remaining")).alias("quota_remaining"))
+        .otherwise(F.col("_last.quota_remaining")).alias("quota_remaining"), *also)
 
 
 def result_columns(result: Column) -> list[Column]:
@@ -165,6 +166,14 @@ def result_columns(result: Column) -> list[Column]:
     ]
 
 
+def landed_readings(pages: DataFrame, endpoint: str = "hours") -> DataFrame:
+    """:func:`page_meta` rows with ``readings``: each page's results as reading columns."""
+    return (with_results(with_pull_window(for_endpoint(pages, endpoint)), schemas.MEASUREMENT_RESULT)
+            .select(*PULL_KEYS, "page", "response_id", "status", "quota_remaining", "fetched_at",
+                    F.array_size("results").alias("n_results"),
+                    F.transform("results", lambda r: F.struct(*result_columns(r))).alias("readings")))
+
+
 def pull_results(pages: DataFrame, endpoint: str = "hours",
                  max_pages: int = MAX_PAGES) -> DataFrame:
     """Every result of every accepted page of an endpoint, as reading rows.
@@ -172,14 +181,9 @@ def pull_results(pages: DataFrame, endpoint: str = "hours",
     Columns: the pull key, ``page``, ``response_id``, ``fetched_at`` and the nine
     reading columns. Nothing is cleaned; an absent object gives nulls.
     """
-    in_range = F.col("page").between(1, max_pages)
-    landed = with_pull_window(for_endpoint(pages, endpoint)).where(in_range)
-    parsed = (with_results(landed, schemas.MEASUREMENT_RESULT)
-              .select(*PULL_KEYS, "page", "response_id", "fetched_at", "status",
-                      F.array_size("results").alias("n_results"),
-                      F.transform("results", lambda r: F.struct(*result_columns(r))).alias("_readings")))
+    parsed = landed_readings(pages.where(F.col("page").between(1, max_pages)), endpoint).drop("quota_remaining")
     accepted = outcomes_of(parsed, max_pages).where("accepted")
-    rows = accepted.select(*PULL_KEYS, "page", "response_id", "fetched_at", F.explode("_readings").alias("_r"))
+    rows = accepted.select(*PULL_KEYS, "page", "response_id", "fetched_at", F.explode("readings").alias("_r"))
     return rows.select(*PULL_KEYS, "page", "response_id", "fetched_at", "_r.*").select(
         *PULL_KEYS, "page", "response_id", "fetched_at", *schemas.READING_COLUMNS)
 

@@ -83,6 +83,20 @@ def stored_months(spark: SparkSession, table: str, keys: DataFrame) -> DataFrame
     return spark.table(table).where(F.col("month").isin(months_of(keys)))
 
 
+def is_by_month(spark: SparkSession, table: str) -> bool:
+    return "month" in spark.table(table).columns
+
+
+def stored_beside(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """The part of a readings table that can hold the hours of ``rows``."""
+    return stored_months(spark, table, rows) if is_by_month(spark, table) else spark.table(table)
+
+
+def append_rows(rows: DataFrame, table: str) -> None:
+    """Append readings in the table's own layout."""
+    (append_by_month if is_by_month(rows.sparkSession, table) else append_table)(rows, table)
+
+
 def replace_rows(spark: SparkSession, table: str, keys: DataFrame, rows: DataFrame, work_dir: str) -> None:
     """Replace the rows of a readings table by month that have one of ``keys`` with ``rows``.
 
@@ -172,12 +186,14 @@ def append_new(spark: SparkSession, batch: DataFrame, table: str, work_dir: str,
     recomputes from files). Null-key rows are written to
     ``{work_dir}/set_aside``; the new rows to ``{work_dir}/appended`` before
     they are appended. Running it again with the same batch appends nothing.
+
+    Of a table that :func:`replace_by_month` made, only the months of the batch are read.
     """
     batch = materialize(batch.select(*columns), f"{work_dir}/batch")
-    fresh, set_aside = new_rows(batch, spark.table(table), key, columns)
+    fresh, set_aside = new_rows(batch, stored_beside(spark, table, batch), key, columns)
     set_aside.write.mode("overwrite").parquet(f"{work_dir}/set_aside")
     appended = materialize(fresh, f"{work_dir}/appended")
-    append_table(appended, table)
+    append_rows(appended, table)
     stats = appended.agg(F.count(F.lit(1)).alias("n"),
                          F.min("datetime_from_utc").alias("lo"),
                          F.max("datetime_from_utc").alias("hi")).first()

@@ -1,20 +1,21 @@
 """Loading jobs: staged CSV into tables, de-duplicating appends, the daily run.
 
-Each job works on tables of its own run (copies of the input tables), so the
-input folder is only ever read.
+Jobs that append take the names of the readings table and of the ledger, which last from
+day to day. Tables that don't exist yet are made from the input folder, which is only ever
+read. Without names, a job makes tables of its own run.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airlake import schemas
-from airlake.operators import ledger, quality, readings, storage
+from airlake.operators import ledger, missed_runs, pulls, quality, readings, storage
 from airlake.plans.common import Run, backfill_rows, pages, stored
 from airlake.sources import staged_lines, staging, tables
 
@@ -111,10 +112,26 @@ def staged_file_check(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("bad_records", F.lit(0)).cast("bigint").alias("bad_records")))
 
 
-def append_staged_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Append only new readings from the staged CSV files to the stored table."""
+def readings_table(spark: SparkSession, root: str, run: Run, table: str | None = None) -> str:
+    """The name of a readings table by month; it starts with the stored readings if it is new."""
+    table = table or run.table("readings")
+    if not spark.catalog.tableExists(table):
+        storage.replace_by_month(stored(spark, root), table)
+    return table
+
+
+def ledger_table_of(spark: SparkSession, root: str, run: Run, table: str | None = None) -> str:
+    """The name of a job ledger; it starts with the rows of the input folder if it is new."""
+    table = table or run.table("job_ledger")
+    if not spark.catalog.tableExists(table):
+        storage.replace_table(tables.job_ledger(spark, root), table)
+    return table
+
+
+def append_staged_readings(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Append only new readings from the staged CSV files to the readings table."""
     run = Run(spark, "append_staged_readings")
-    table = run.copy_table(stored(spark, root), "readings")
+    table = readings_table(spark, root, run, table)
     good, _, _ = staged_good_rows(spark, root, run)
     return storage.append_new(spark, good, table, run.path("append")).appended
 
@@ -123,11 +140,12 @@ def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def push_new_readings(spark: SparkSession, root: str) -> DataFrame:
+def push_new_readings(spark: SparkSession, root: str, table: str | None = None,
+                      ledger_table: str | None = None) -> DataFrame:
     """Append new hourly readings of all landed pulls, and record the run in the ledger."""
     run = Run(spark, "push_new_readings")
-    table = run.copy_table(stored(spark, root), "readings")
-    ledger_table = run.copy_table(tables.job_ledger(spark, root), "job_ledger")
+    table = readings_table(spark, root, run, table)
+    ledger_table = ledger_table_of(spark, root, run, ledger_table)
     outcome = record_run(spark, run, "push_new_readings", table, ledger_table,
                          readings.flatten_hourly(pages(spark, root)))
     return outcome.appended
@@ -136,17 +154,18 @@ def push_new_readings(spark: SparkSession, root: str) -> DataFrame:
 @dataclass
 class RunOutcome:
     status: str
-    appended: DataFrame
+    appended: DataFrame | None
     rows_inserted: int
     source_start_time: datetime | None
     source_end_time: datetime | None
 
 
 def record_run(spark: SparkSession, run: Run, job_name: str, table: str, ledger_table: str,
-               batch: DataFrame, step: str = "append") -> RunOutcome:
+               batch: DataFrame, step: str = "append", raise_errors: bool = True) -> RunOutcome:
     """Start a ledger run, append new rows of ``batch`` to ``table``, close the run.
 
-    An error in the append closes the run as FAILED with its message, and is raised again.
+    An error in the append closes the run as FAILED with its message, and is raised again
+    unless the caller reports the outcome.
     """
     started = _now()
     start = ledger.start_row(spark, job_name, started, notes="Job started.")
@@ -162,35 +181,87 @@ def record_run(spark: SparkSession, run: Run, job_name: str, table: str, ledger_
         result = storage.append_new(spark, batch, table, run.path(step))
     except Exception as error:
         close(ledger.FAILED, error=str(error))
-        raise
+        if raise_errors:
+            raise
+        return RunOutcome(ledger.FAILED, None, 0, None, None)
     close(ledger.SUCCESS, result.rows_inserted, result.source_start_time, result.source_end_time)
     return RunOutcome(ledger.SUCCESS, result.appended, result.rows_inserted,
                       result.source_start_time, result.source_end_time)
 
 
-def daily_run(spark: SparkSession, root: str) -> DataFrame:
-    """The daily job: start a ledger run, append new landed readings, close the run."""
+def daily_run(spark: SparkSession, root: str, table: str | None = None,
+              ledger_table: str | None = None) -> DataFrame:
+    """The daily job: start a ledger run, append new landed readings, close the run.
+
+    Returns how the run was closed. A failed run's message is in the ledger.
+    """
     run = Run(spark, "daily_run")
-    table = run.copy_table(stored(spark, root), "readings")
-    ledger_table = run.copy_table(tables.job_ledger(spark, root), "job_ledger")
+    table = readings_table(spark, root, run, table)
+    ledger_table = ledger_table_of(spark, root, run, ledger_table)
     outcome = record_run(spark, run, "daily_run", table, ledger_table,
-                         readings.flatten_hourly(pages(spark, root)))
+                         readings.flatten_hourly(pages(spark, root)), raise_errors=False)
     return spark.createDataFrame(
         [(outcome.status, outcome.rows_inserted, outcome.source_start_time,
           outcome.source_end_time)], RUN_RESULT)
 
 
-def daily_latest_pull(spark: SparkSession, root: str) -> DataFrame:
+CATCH_UP_RESULT = T.StructType([
+    T.StructField("run_date", T.DateType()), *RUN_RESULT.fields, T.StructField("table_rows", T.LongType())])
+
+
+def catch_up_runs(spark: SparkSession, root: str, table: str | None = None, ledger_table: str | None = None,
+                  since: date | None = None, until: date | None = None) -> DataFrame:
+    """Make up for missed daily runs: one for each UTC date on which hourly pages were fetched.
+
+    Appends what daily runs would have appended, each seeing the pages fetched up to the end
+    of its date, in a single pass over the pages. ``since`` and ``until`` bound the dates of
+    the runs, so that a job that stopped can go on where it was. Every run gets its ledger rows.
+    """
+    run = Run(spark, "catch_up_runs")
+    table = readings_table(spark, root, run, table)
+    ledger_table = ledger_table_of(spark, root, run, ledger_table)
+    landed = pages(spark, root).where("endpoint = 'hours'")
+    if until is not None:
+        landed = landed.where(F.to_date("fetched_at") <= F.lit(until))
+    fetched = landed.select(F.to_date("fetched_at").alias("run_date")).distinct()
+    dates = sorted(r["run_date"] for r in fetched.collect() if since is None or r["run_date"] >= since)
+    if not dates:
+        return spark.createDataFrame([], CATCH_UP_RESULT)
+
+    started = _now()
+    runs = spark.createDataFrame([(d,) for d in dates], "run_date date").coalesce(1)
+    rows_before = spark.table(table).count()
+    storage.append_table(ledger.dated_rows(runs, "catch_up_runs", started), ledger_table)
+    parsed = storage.materialize(pulls.landed_readings(landed), run.path("landed"))
+    batch = storage.materialize(missed_runs.first_counted(parsed, dates[0]), run.path("batch"))
+    appended = storage.materialize(batch.join(
+        storage.stored_beside(spark, table, batch).select(*schemas.READING_KEY).distinct(), schemas.READING_KEY, "left_anti"),
+        run.path("appended"))
+    storage.append_rows(appended.select(*schemas.READING_COLUMNS), table)
+
+    found = appended.groupBy("run_date").agg(
+        F.count("*").alias("rows_inserted"), F.min("datetime_from_utc").alias("source_start_time"),
+        F.max("datetime_from_utc").alias("source_end_time"))
+    closed = storage.materialize(runs.join(found, "run_date", "left").fillna(0, ["rows_inserted"]).coalesce(1), run.path("runs"))
+    storage.append_table(ledger.dated_rows(closed, "catch_up_runs", started, _now()), ledger_table)
+    total = F.sum("rows_inserted").over(Window.orderBy("run_date")) + rows_before     # a row for each date
+    return closed.select("run_date", F.lit(ledger.SUCCESS).alias("status"), "rows_inserted", "source_start_time",
+                         "source_end_time", total.alias("table_rows"))
+
+
+def daily_latest_pull(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Landed readings newer than each sensor's last stored hour (or of new sensors).
 
-    The kept rows are also appended to the run's readings table with the
-    de-duplicating append.
+    The kept rows are also appended to the readings table with the de-duplicating append.
+    A stored hour can only matter to readings of its month or earlier ones, so months before
+    the first of the landed readings aren't read.
     """
     run = Run(spark, "daily_latest_pull")
-    table = run.copy_table(stored(spark, root), "readings")
-    kept = storage.materialize(
-        quality.latest_readings(readings.flatten_hourly(pages(spark, root)), stored(spark, root)),
-        run.path("latest"))
+    table = readings_table(spark, root, run, table)
+    landed = storage.materialize(readings.flatten_hourly(pages(spark, root)), run.path("landed"))
+    first = min(filter(None, storage.months_of(landed)), default=None)
+    stored_since = spark.table(table).where(F.col("month") >= F.lit(first))
+    kept = storage.materialize(quality.latest_readings(landed, stored_since), run.path("latest"))
     storage.append_new(spark, kept, table, run.path("append"))
     return kept
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlake.operators import approx, coverage, history, pulls, quality, readings
+from airlake.functions import parse_utc_literal, whole_hours_between
+from airlake.operators import approx, coverage, gaps, history, pulls, quality, readings, storage
 from airlake.plans import sql_fragments as sql
 from airlake.plans.common import Run, backfill_rows, pages, stored, wide_catalog
 
@@ -37,6 +38,17 @@ def missing_hour_gaps(spark: SparkSession, root: str) -> DataFrame:
     return coverage.missing_hour_gaps(backfill_rows(spark, root))
 
 
+def sensor_hour_gaps_by_cause(spark: SparkSession, root: str) -> DataFrame:
+    """Missing hours of each catalog sensor over the backfill, by why they are missing."""
+    run = Run(spark, "sensor_hour_gaps_by_cause")
+    landed = pages(spark, root)
+    sensors = storage.materialize(wide_catalog(landed).select("sensor_id").distinct(), run.path("sensors"))
+    hours = readings.select_sensors(landed.where("endpoint = 'hours'"), sensors)
+    outcomes = storage.materialize(gaps.accepted_times(hours), run.path("outcomes"))
+    first, last = (parse_utc_literal(t) for t in (readings.BACKFILL_FROM, readings.BACKFILL_TO))
+    return gaps.gaps_by_cause(sensors, outcomes, first, whole_hours_between(first, last) + 1)
+
+
 def records_per_sensor(spark: SparkSession, root: str) -> DataFrame:
     """Backfill rows per sensor, ascending by sensor id."""
     return coverage.records_per_sensor(backfill_rows(spark, root))
@@ -160,6 +172,41 @@ SELECT sensor_id, hour + INTERVAL 1 HOUR AS gap_start,
        ((epoch(next_hour) - epoch(hour)) // 3600 - 1)::BIGINT AS gap_hours
 FROM steps WHERE next_hour > hour + INTERVAL 1 HOUR"""
 
+SENSOR_HOUR_GAPS_BY_CAUSE_SQL = "WITH" + sql.backfill_sql() + """,
+span AS (SELECT unnest(generate_series(TIMESTAMPTZ '2016-01-01 00:00:00+00', TIMESTAMPTZ '2025-07-31 23:00:00+00',
+                                       INTERVAL 1 HOUR)) AS hour),
+present AS (SELECT DISTINCT sensor_id, date_trunc('hour', datetime_from_utc) AS hour FROM backfill),
+per_pull AS (
+  SELECT m.sensor_id, m.window_from, m.window_to, count(DISTINCT o.page) FILTER (WHERE o.accepted) AS pages,
+         max(o.status) FILTER (WHERE o.stops) AS status, bool_or(o.stops AND o.n_results = 0) AS empty_page
+  FROM (SELECT DISTINCT sensor_id, window_from, window_to FROM meta) m
+  LEFT JOIN outcome o ON m.sensor_id = o.sensor_id AND m.window_from IS NOT DISTINCT FROM o.window_from
+       AND m.window_to IS NOT DISTINCT FROM o.window_to GROUP BY ALL),
+newest AS (
+  SELECT o.sensor_id, o.window_from, o.window_to,
+         max(TRY_CAST(j.value ->> '$.period.datetimeFrom.utc' AS TIMESTAMPTZ)) AS latest
+  FROM (SELECT * FROM outcome WHERE accepted) o, json_each(o.body, '$.results') j GROUP BY ALL),
+pulls AS (
+  SELECT p.sensor_id, TRY_CAST(p.window_from AS TIMESTAMPTZ) AS low,
+         TRY_CAST(p.window_to AS TIMESTAMPTZ) + CASE WHEN length(trim(p.window_to)) = 10
+           THEN INTERVAL '23:59:59.999999' ELSE INTERVAL 0 SECOND END AS high, date_trunc('hour', l.latest) AS latest,
+         CASE WHEN pages >= 100 THEN 'page_cap' WHEN status IS NULL THEN 'missing_page'
+              WHEN status <> 200 THEN 'http_error' WHEN empty_page THEN 'exhausted' ELSE 'bad_body' END AS reason
+  FROM per_pull p LEFT JOIN newest l ON p.sensor_id = l.sensor_id
+       AND p.window_from IS NOT DISTINCT FROM l.window_from AND p.window_to IS NOT DISTINCT FROM l.window_to),
+missing AS (
+  SELECT s.sensor_id, span.hour FROM (SELECT DISTINCT sensor_id FROM catalog) s, span
+  ANTI JOIN present ON present.sensor_id = s.sensor_id AND present.hour = span.hour),
+causes AS (
+  SELECT m.sensor_id, m.hour,
+         CASE WHEN bool_or(p.reason = 'exhausted' OR m.hour <= p.latest) THEN 'no_data'
+              ELSE coalesce(min(p.reason), 'not_requested') END AS cause
+  FROM missing m LEFT JOIN pulls p ON m.sensor_id = p.sensor_id
+       AND m.hour >= coalesce(p.low, m.hour) AND m.hour <= coalesce(p.high, m.hour) GROUP BY ALL)
+SELECT sensor_id, min(hour) AS gap_start, count(*) AS gap_hours, cause
+FROM (SELECT *, hour - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY sensor_id, cause ORDER BY hour) AS run FROM causes)
+GROUP BY sensor_id, cause, run"""
+
 RECORDS_PER_SENSOR_SQL = "WITH" + sql.backfill_sql() + """
 SELECT sensor_id, count(*) AS count_records FROM backfill GROUP BY 1 ORDER BY 1"""
 

@@ -37,6 +37,7 @@ CASES = {
     "coverage_by_month": (report_jobs.coverage_by_month, report_jobs.COVERAGE_BY_MONTH_SQL),
     "location_coverage": (report_jobs.location_coverage, report_jobs.LOCATION_COVERAGE_SQL),
     "missing_hour_gaps": (report_jobs.missing_hour_gaps, report_jobs.MISSING_HOUR_GAPS_SQL),
+    "sensor_hour_gaps_by_cause": (report_jobs.sensor_hour_gaps_by_cause, report_jobs.SENSOR_HOUR_GAPS_BY_CAUSE_SQL),
     "records_per_sensor": (report_jobs.records_per_sensor, report_jobs.RECORDS_PER_SENSOR_SQL),
     "dataset_shape": (report_jobs.dataset_shape, report_jobs.DATASET_SHAPE_SQL),
     "top_sensors": (report_jobs.top_sensors, report_jobs.TOP_SENSORS_SQL),
