@@ -3,17 +3,48 @@
 Each round replaces links by links to smaller nodes, first for a node's larger
 neighbours, then for its smaller ones, until every node is linked to the smallest of its
 component alone. The number of rounds grows with the logarithm of the longest chain. Only
-minima are computed for a node, so that nodes with very many links do no harm.
+minima are computed for a node, so that nodes with very many links do no harm. Where all
+links together fit a task, one task does the same in memory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlake.llm.workspace import Workspace
 
 
+TASK_LINKS = 1_000_000      # links that one task connects at most; 16 bytes each
+
+
+def connect(names: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``names``, the smallest row that each row is connected with, after linking ``a`` with ``b``."""
+    while True:
+        one, two = names[a], names[b]
+        apart = one != two
+        if not apart.any():
+            return names
+        a, b, one, two = a[apart], b[apart], one[apart], two[apart]
+        np.minimum.at(names, np.maximum(one, two), np.minimum(one, two))
+        while (names[names] != names).any():
+            names = names[names]
+
+
+def _connect_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = [np.stack([c.to_numpy() for c in batch.columns]) for batch in batches]
+    if not ends:
+        return
+    a, b = np.concatenate(ends, axis=1)
+    nodes, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+    names = connect(np.arange(len(nodes)), places[:len(a)], places[len(a):])
+    yield pa.record_batch([pa.array(nodes), pa.array(nodes[names])], ["node", "component"])
+
+
 def _smallest(links: DataFrame) -> DataFrame:
     """For each node ``a``, the smaller of itself and its smallest neighbour."""
     return links.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
@@ -38,6 +69,8 @@ def components(links: DataFrame, work: Workspace, name: str) -> DataFrame:
     Nodes are longs. Links to oneself and repeated links are allowed.
     """
     links = work.keep(links.select("a", "b").filter("a != b").distinct(), f"{name}-0")
+    if links.count() <= TASK_LINKS:
+        return work.keep(links.coalesce(1).mapInArrow(_connect_all, "node long, component long"), f"{name}-named")
     seen, number = None, 0
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

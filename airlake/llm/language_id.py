@@ -148,11 +148,21 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     idf = np.log((1 + sum(sizes.values())) / (1 + frequencies)) + 1
     share = max(1, sample_rows // len(languages))
     chance = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, share / n))])
-    sample = rows.filter(F.rand(0) < chance[F.col("lang")]).limit(2 * sample_rows).toArrow()
-    blank = LanguageModel(languages, np.zeros((FEATURES, len(languages))), idf)
+    blank = LanguageModel(languages, np.zeros((FEATURES, 0)), idf)
+
+    def vectors_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = [blank.vector(text.as_py()) for text in batch.column(0)]
+            yield pa.record_batch([batch.column(1), pa.array([f.astype(np.uint16).tobytes() for f, _ in made], pa.binary()),
+                                   pa.array([v.astype(np.float32).tobytes() for _, v in made], pa.binary())],
+                                  ["lang", "found", "values"])
+
+    # At most six bytes for each feature of a document, however long its text.
+    sample = rows.filter(F.rand(0) < chance[F.col("lang")]).mapInArrow(
+        vectors_of, "lang string, found binary, values binary").limit(2 * sample_rows).toArrow()
     labels = np.array([languages.index(lang.as_py()) for lang in sample["lang"]], int)
-    vectors = [(found.astype(np.uint16), values.astype(np.float32))     # six bytes for each feature
-               for found, values in (blank.vector(text.as_py()) for text in sample["text"])]
+    vectors = [(np.frombuffer(f.as_buffer(), np.uint16), np.frombuffer(v.as_buffer(), np.float32))
+               for f, v in zip(sample["found"], sample["values"])]
     aside = np.random.default_rng(1).random(len(labels)) < 0.2
     weights = fit_weights([v for v, a in zip(vectors, aside) if not a], labels[~aside], len(languages))
     scores = np.array([values @ weights[found] for (found, values), a in zip(vectors, aside) if a])

@@ -5,16 +5,20 @@ access key ids, and long hexadecimal numbers. A small convolutional network then
 every other candidate, a run of twelve or more key characters that the formats leave,
 together with the text around it. Long candidates are looked at in overlapping windows, of
 which the highest score counts. It learns from the findings of the first two kinds,
-against candidates that match no format. Its threshold is the highest that still finds
-the wanted share of findings it hasn't learnt from.
+against candidates that match no format. Findings are shown without the name that gave them
+away, and also with their characters drawn anew from other alphabets, so that the network
+learns what keys look like and not which ones were found. Its threshold is the highest that
+still finds the wanted share of findings it hasn't learnt from.
 """
 
 from __future__ import annotations
 
 import re
 import warnings
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +35,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEXADECIMAL = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
 
+KEY_START, KEY_END = re.compile(rb"[A-Za-z0-9+/_.=-]*"), re.compile(rb"[A-Za-z0-9+/_.=-]*\Z")
+LOWER, UPPER, DIGITS = b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789"
+ALPHABETS = [LOWER + UPPER + DIGITS, LOWER + DIGITS, UPPER + DIGITS, LOWER + UPPER + DIGITS + b"+/", LOWER + UPPER + DIGITS + b"_-"]
+
 BEFORE, WIDTH = 24, 72       # characters of context before a candidate, and in all
 FILTERS, REACH = 24, 5
 SAMPLE_DOCUMENTS = 30_000    # documents whose other candidates the network learns from, about
 SAMPLE_FINDINGS = 20_000     # windows that reach the session that trains, at most; half of them secrets
+VARIANTS = 20                # of each finding, where few were found
 SPANS = "array<struct<kind string, start int, end int, score double>>"
 
 
@@ -73,22 +82,34 @@ def windows_of(text: str, start: int, end: int) -> list[bytes]:
     return [window(text, at) for at in range(start, max(start + 1, end - step), step)]
 
 
-def _overlaps(span: tuple[int, int], others: list[tuple[str, int, int]]) -> bool:
-    return any(start < span[1] and span[0] < end for _, start, end in others)
-
-
 def labelled_windows(text: str) -> Iterator[tuple[bytes, int]]:
     """Windows of assigned values and access keys (1) and of candidates without a format (0)."""
     known = known_spans(text)
     for kind, start, end in known:
         if kind != "hex":
             value = ASSIGNED.match(text, start).start(2) if kind == "assign" else start
-            yield from ((w, 1) for w in windows_of(text, value, end))
+            before = text[max(0, start - BEFORE):start]
+            yield from ((w, 1) for w in windows_of(before + text[value:end + WIDTH], len(before), len(before) + end - value))
+    starts = [start for _, start, _ in known]
+    reach = list(accumulate((end for _, _, end in known), max))     # how far the known spans so far go
     for span in candidates(text, []):
-        if not _overlaps(span, known):
+        earlier = bisect_left(starts, span[1])
+        if not earlier or reach[earlier - 1] <= span[0]:
             yield from ((w, 0) for w in windows_of(text, *span))
 
 
+def variants(found: list[bytes], copies: int, seed: int = 0) -> list[bytes]:
+    """Windows whose candidate is drawn anew, ``copies`` times each, from one alphabet after the other."""
+    draw, out = np.random.default_rng(seed), []
+    for shown in found:
+        start = BEFORE - len(KEY_END.search(shown[:BEFORE])[0])
+        end = KEY_START.match(shown, BEFORE).end()
+        for i in range(copies):
+            letters = np.frombuffer(ALPHABETS[i % len(ALPHABETS)], np.uint8)
+            out.append(shown[:start] + letters[draw.integers(0, len(letters), end - start)].tobytes() + shown[end:])
+    return out
+
+
 def _codes(windows: list[bytes]) -> np.ndarray:
     """Windows as indices of 64 character groups: letters and digits alone, the rest by hash."""
     data = np.frombuffer(b"".join(windows), np.uint8).reshape(len(windows), WIDTH)
@@ -158,7 +179,8 @@ class Network:
 def train_network(windows: list[bytes], labels: np.ndarray, recall: float = 0.99, epochs: int = 8) -> Network:
     """A network whose threshold finds at least ``recall`` of the positives set aside.
 
-    The threshold is as low as that takes; ``precision`` says what it costs.
+    The threshold is as low as that takes, or lower where that finds no more of the others;
+    ``precision`` says what it costs.
 
     With no positives or no negatives there is nothing to tell apart, and it finds nothing.
     """
@@ -188,10 +210,12 @@ def train_network(windows: list[bytes], labels: np.ndarray, recall: float = 0.99
     scales = np.geomspace(0.05, 5, 60)
     losses = [np.logaddexp(0, -s * scores * (2 * truth - 1)).sum() for s in scales]
     network.scale = float(scales[int(np.argmin(losses))])
-    chances = network.probabilities(held)
-    positives = np.sort(chances[truth == 1])
-    network.threshold = float(positives[int((1 - recall) * len(positives))])
-    network.precision = float(truth[chances >= network.threshold].mean())
+    positives, others = np.sort(scores[truth == 1]), scores[truth == 0]
+    least = positives[int((1 - recall) * len(positives))]
+    # Halfway to the next candidate without a format, which costs no precision and finds more.
+    least = (least + max(others[others < least], default=least)) / 2
+    network.threshold = float(1 / (1 + np.exp(-np.clip(least * network.scale, -50, 50))))
+    network.precision = float(truth[scores >= least].mean())
     return network
 
 
@@ -213,7 +237,9 @@ def fit_secret_network(docs: DataFrame, text_col: str = "text", recall: float =
         found = of.mapInArrow(find, "window binary").distinct().limit(SAMPLE_FINDINGS // 2).toArrow()
         return found["window"].to_pylist()
 
-    secrets = set(windows(texts, 1))
+    secrets = windows(texts, 1)
+    copies = min(VARIANTS, SAMPLE_FINDINGS // 2 // max(1, len(secrets)))
+    secrets = {*secrets, *variants(sorted(secrets), copies)}
     pairs = sorted([(w, 1) for w in secrets]
                    + [(w, 0) for w in windows(texts.filter(F.rand(0) < share), 0) if w not in secrets])
     return train_network([w for w, _ in pairs], np.array([label for _, label in pairs], float), recall)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from airlake.llm.components import components
+from airlake.llm.components import components, connect
 from airlake.llm.workspace import Workspace
 
 BITS = LANES = 64
@@ -110,19 +110,6 @@ def near_pairs(prints: np.ndarray, sizes: np.ndarray, radius: int = RADIUS) -> I
         low = high
 
 
-def connect(names: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``names``, the smallest row that each row is connected with, after linking ``a`` with ``b``."""
-    while True:
-        one, two = names[a], names[b]
-        apart = one != two
-        if not apart.any():
-            return names
-        a, b, one, two = a[apart], b[apart], one[apart], two[apart]
-        np.minimum.at(names, np.maximum(one, two), np.minimum(one, two))
-        while (names[names] != names).any():
-            names = names[names]
-
-
 def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links that connect what lies near each other in each group, at most one for a row.
 

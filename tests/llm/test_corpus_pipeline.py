@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 
@@ -42,3 +43,11 @@ def test_stages_take_effect(spark, docs, tmp_path):
 def test_stages_take_an_empty_table(spark, docs):
     for _, stage in pipeline.STAGES:
         assert stage(spark, docs.limit(0), "").collect() == []
+
+
+def test_unlabelled_documents_stay(spark, docs):
+    none = docs.withColumn("lang", F.lit(None).cast("string"))
+    with pytest.warns(UserWarning, match="No document has a language label"):
+        assert pipeline.known_languages(spark, none, "").count() == docs.count()
+    some = docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, F.col("lang")))
+    assert {r.doc_id for r in pipeline.known_languages(spark, some, "").collect()} == {None, *range(120), *range(200, 205)}

@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+from airlake.llm import components as link_groups
 from airlake.llm import near_duplicates as near
 from airlake.llm.components import components
 from airlake.llm.workspace import Workspace
@@ -62,7 +63,9 @@ def test_one_short_text_alone(spark):
     assert [tuple(r) for r in near.near_duplicates(docs).collect()] == [(1, 1, 1, True)]
 
 
-def test_components_of_chains_and_stars(spark):
+@pytest.mark.parametrize("task_links", [1_000_000, 10])
+def test_components_of_chains_and_stars(spark, monkeypatch, task_links):
+    monkeypatch.setattr(link_groups, "TASK_LINKS", task_links)
     draw = random.Random(4)
     chain = list(range(100, 160))
     draw.shuffle(chain)

@@ -1,12 +1,13 @@
 """All credentials in these tests are made up."""
 
 import random
+import time
 
 import numpy as np
 import pytest
 
 from airlake.llm import secret_scan
-from airlake.llm.secret_scan import (Network, all_spans, fit_secret_network, known_spans, redact,
+from airlake.llm.secret_scan import (Network, all_spans, fit_secret_network, known_spans, labelled_windows, redact,
                                      scan_secrets, train_network, window, _codes)
 
 
@@ -39,6 +40,23 @@ def test_network_finds_held_out_secrets_without_their_format(network):
     assert (network.probabilities(others) >= network.threshold).mean() < 0.05
 
 
+@pytest.mark.parametrize("frame", ["{}", "Authorization: Bearer {}", 'auth="{}"'])
+def test_network_finds_keys_of_no_known_format(network, frame):
+    draw, clean = random.Random(6), [t for _, t in made_up_documents(400, 7) if "token" not in t]
+    key = lambda: "".join(draw.choices("ABCDEFGHJKLMNPQRSTabcdefghijkmnopqrst0123456789", k=32))
+    planted = [" ".join([*t.split()[:5], frame.format(key()), *t.split()[5:]]) for t in clean]
+    found = lambda texts: np.mean([any(s["kind"] == "network" for s in spans) for spans in all_spans(texts, network)])
+    assert found(planted) >= 0.9 and found(clean) <= 0.02
+
+
+def test_many_findings_in_one_text():
+    draw = random.Random(8)
+    text = " ".join(f"{draw.getrandbits(64):016x} {draw.getrandbits(60):x}/path" for _ in range(50_000))
+    start = time.monotonic()
+    assert sum(label == 0 for _, label in labelled_windows(text)) == 50_000
+    assert time.monotonic() - start < 10
+
+
 class Finder(Network):
     """Finds windows that hold a whole made-up key."""
 
