@@ -8,6 +8,7 @@ stage. All but the last return the columns they got, so stages can be left out.
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +33,15 @@ def _count_characters(docs: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in one of the labelled languages; texts that are null or have no letters go."""
-    found = identify_languages(docs, fit_language_model(docs))
+    """Documents in one of the labelled languages; texts that are null or have no letters go.
+
+    Without any label there is no language to hold documents to, and all of them stay.
+    """
+    model = fit_language_model(docs)
+    if not model.languages:
+        warnings.warn("No document has a language label: all are kept")
+        return docs
+    found = identify_languages(docs, model)
     known = found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
     return known.select("document.*")
 
