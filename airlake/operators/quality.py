@@ -123,3 +123,25 @@ def late_readings(readings: DataFrame, stored: DataFrame) -> DataFrame:
     stored_keys = stored.select(*schemas.READING_KEY).where(
         F.col("datetime_from_utc").isNotNull()).distinct()
     return older.join(stored_keys, schemas.READING_KEY, "left_anti").select(*schemas.READING_COLUMNS)
+
+
+def refreshed_readings(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """One row for each sensor hour of either side, with what it changes in the stored table.
+
+    ``landed`` has the columns of :func:`airlake.operators.pulls.pull_results`; both need whole
+    keys. A row with a value beats one without, a landed row a stored one, a later fetched
+    page an earlier one, then the greater ``response_id`` and the greater row. ``change`` is
+    ``added`` for new keys, ``kept`` if the stored table has the very row, else ``revised``.
+
+    Equal rows are joined first, so that it is known of each whether it is stored.
+    """
+    columns, others = schemas.READING_COLUMNS, [c for c in schemas.READING_COLUMNS if c not in schemas.READING_KEY]
+    both = landed.select(*columns, F.struct(F.lit(True).alias("landed"), "fetched_at", "response_id").alias("rank"),
+                         F.lit(False).alias("stored")).union(
+        stored.select(*columns, F.struct(F.lit(False), F.lit(None).cast("timestamp"), F.lit(None).cast("long")), F.lit(True)))
+    rows = both.groupBy(*columns).agg(F.max("rank").alias("rank"), F.max("stored").alias("stored"))
+    best = F.max(F.struct(F.col("value").isNotNull().alias("has_value"), "rank", *others, "stored"))
+    keys = rows.groupBy(*schemas.READING_KEY).agg(best.alias("best"), F.max("stored").alias("stored"))
+    change = F.when(~F.col("stored"), "added").when(F.col("best.stored"), "kept").otherwise("revised")
+    return keys.select(*schemas.READING_KEY, *[F.col(f"best.{c}").alias(c) for c in others], change.alias("change")).select(
+        *columns, "change")

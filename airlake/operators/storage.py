@@ -92,6 +92,14 @@ def stored_beside(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame
     return stored_months(spark, table, rows) if is_by_month(spark, table) else spark.table(table)
 
 
+def stored_since(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """The part of a readings table from the first month of ``rows`` on."""
+    if not is_by_month(spark, table):
+        return spark.table(table)
+    first = min(filter(None, months_of(rows)), default=None)
+    return spark.table(table).where(F.col("month") >= F.lit(first))
+
+
 def append_rows(rows: DataFrame, table: str) -> None:
     """Append readings in the table's own layout."""
     (append_by_month if is_by_month(rows.sparkSession, table) else append_table)(rows, table)

@@ -113,8 +113,13 @@ def staged_file_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def readings_table(spark: SparkSession, root: str, run: Run, table: str | None = None) -> str:
-    """The name of a readings table by month; it starts with the stored readings if it is new."""
-    table = table or run.table("readings")
+    """The name of a readings table, which starts with the stored readings if it is new.
+
+    A named table is laid out by month, so that later appends read little of it. One of the
+    run alone is appended to once and not worth that.
+    """
+    if table is None:
+        return run.copy_table(stored(spark, root), "readings")
     if not spark.catalog.tableExists(table):
         storage.replace_by_month(stored(spark, root), table)
     return table
@@ -205,6 +210,28 @@ def daily_run(spark: SparkSession, root: str, table: str | None = None,
           outcome.source_end_time)], RUN_RESULT)
 
 
+def refresh_stored_readings(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Bring the readings table up to date: new hours, revised values, no repeated rows.
+
+    Returns the table's rows afterwards with their ``change``. Rows without sensor or hour are
+    written to the run's folder ``set_aside``, the number of rows by change to ``report``.
+    """
+    run = Run(spark, "refresh_stored_readings")
+    table = readings_table(spark, root, run, table)
+    old, old_aside = storage.split_null_keys(spark.table(table).select(*schemas.READING_COLUMNS))
+    landed = storage.materialize(pulls.pull_results(pages(spark, root), "hours").select(
+        *schemas.READING_COLUMNS, "fetched_at", "response_id"), run.path("landed"))
+    new, new_aside = storage.split_null_keys(landed)
+    old_aside.union(new_aside.select(*schemas.READING_COLUMNS)).write.parquet(run.path("set_aside"))
+    rows = storage.materialize(quality.refreshed_readings(old, new), run.path("rows"))
+    removed = spark.table(table).count() - rows.where("change != 'added'").count()
+    counts = rows.groupBy("change").count().union(spark.createDataFrame([("removed", removed)], "change string, count long"))
+    counts.coalesce(1).write.parquet(run.path("report"))
+    (storage.replace_by_month if storage.is_by_month(spark, table) else storage.replace_table)(
+        rows.select(*schemas.READING_COLUMNS), table)
+    return rows
+
+
 CATCH_UP_RESULT = T.StructType([
     T.StructField("run_date", T.DateType()), *RUN_RESULT.fields, T.StructField("table_rows", T.LongType())])
 
@@ -253,15 +280,11 @@ def daily_latest_pull(spark: SparkSession, root: str, table: str | None = None)
     """Landed readings newer than each sensor's last stored hour (or of new sensors).
 
     The kept rows are also appended to the readings table with the de-duplicating append.
-    A stored hour can only matter to readings of its month or earlier ones, so months before
-    the first of the landed readings aren't read.
     """
     run = Run(spark, "daily_latest_pull")
     table = readings_table(spark, root, run, table)
     landed = storage.materialize(readings.flatten_hourly(pages(spark, root)), run.path("landed"))
-    first = min(filter(None, storage.months_of(landed)), default=None)
-    stored_since = spark.table(table).where(F.col("month") >= F.lit(first))
-    kept = storage.materialize(quality.latest_readings(landed, stored_since), run.path("latest"))
+    kept = storage.materialize(quality.latest_readings(landed, storage.stored_since(spark, table, landed)), run.path("latest"))
     storage.append_new(spark, kept, table, run.path("append"))
     return kept
 

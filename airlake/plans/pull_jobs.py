@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlake import schemas
-from airlake.operators import catalog, pulls, readings
+from airlake.operators import catalog, pulls, readings, sliding
 from airlake.operators.joins import semi_join_checked
 from airlake.plans import sql_fragments as sql
 from airlake.plans.common import Run, backfill_rows, pages, stored, wide_catalog
@@ -204,6 +204,18 @@ def quota_report(spark: SparkSession, root: str) -> DataFrame:
         F.min("quota_remaining").alias("min_remaining"))
 
 
+def request_rate_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's busiest minute of requests, and the requests above 60 a minute."""
+    return sliding.request_rate_peaks(pages(spark, root))
+
+
+REQUEST_RATE_PEAKS_SQL = """
+SELECT fetched_at::DATE AS day, count(*) AS requests, max(rate) AS peak_rate,
+       arg_max(fetched_at, (rate, -epoch_us(fetched_at))) AS peak_at, count(*) FILTER (WHERE rate > 60) AS over_limit
+FROM (SELECT fetched_at, count(*) OVER (ORDER BY fetched_at RANGE BETWEEN INTERVAL '59.999999' SECOND PRECEDING
+                                                                    AND CURRENT ROW) AS rate FROM landed_pages)
+GROUP BY day"""
+
 # Reference SQL (DuckDB, tables as views) stating what these jobs return.
 ACCEPTED_PAGES_SQL = "WITH" + sql.page_rules_sql("hours") + """
 SELECT response_id, sensor_id, page, n_results FROM outcome WHERE accepted"""

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airlake.functions import parse_utc_literal, whole_hours_between
-from airlake.operators import approx, coverage, gaps, history, pulls, quality, readings, storage
+from airlake.operators import approx, coverage, gaps, history, pulls, quality, readings, sliding, storage
 from airlake.plans import sql_fragments as sql
 from airlake.plans.common import Run, backfill_rows, pages, stored, wide_catalog
 
@@ -131,6 +132,25 @@ def clean_pm25_history(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(run.copy_table(rows, "pm25_history"))
 
 
+def mark_pm25_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """The clean PM2.5 history with its spikes marked; the rest is stored as a table of the run."""
+    run = Run(spark, "mark_pm25_spikes")
+    marked = storage.materialize(sliding.mark_spikes(clean_pm25_history(spark, root)), run.path("marked"))
+    run.copy_table(marked.where("not is_spike").select("sensor_id", "hour_utc", "value"), "pm25_history_without_spikes")
+    return marked
+
+
+def fill_hours_from_raw(spark: SparkSession, root: str) -> DataFrame:
+    """PM2.5 hours that only raw measurements cover; stored with the history, marked as raw."""
+    run = Run(spark, "fill_hours_from_raw")
+    known = clean_pm25_history(spark, root)
+    filled = storage.materialize(history.hours_from_raw(readings.raw_measurements(pages(spark, root)), known), run.path("filled"))
+    whole = known.select("sensor_id", "hour_utc", "value", "source").union(
+        filled.select("sensor_id", "hour_utc", "value", F.lit("raw")))
+    run.copy_table(whole, "pm25_history_filled")
+    return filled
+
+
 def monthly_location_report(spark: SparkSession, root: str) -> DataFrame:
     """PM2.5 per wide-box location and month, against the region and the year before."""
     return history.monthly_location_report(clean_pm25_history(spark, root), wide_catalog(pages(spark, root)))

@@ -84,7 +84,7 @@ def test_daily_jobs_share_a_lasting_table(spark, sf_small):
 
 def test_appends_read_only_the_months_of_the_batch(spark, sf_small):
     run = Run(spark, "months")
-    table = load_jobs.readings_table(spark, sf_small, run)
+    table = load_jobs.readings_table(spark, sf_small, run, run.table("readings"))
     month = spark.table(table).agg(F.max("month")).first()[0]
     batch = storage.materialize(spark.table(table).where(F.col("month") == month).select(*schemas.READING_COLUMNS), run.path("one"))
     files = storage.stored_beside(spark, table, batch).select(F.input_file_name()).distinct().collect()

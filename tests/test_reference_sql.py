@@ -29,6 +29,7 @@ CASES = {
     "malformed_pages": (pull_jobs.malformed_pages, pull_jobs.MALFORMED_PAGES_SQL),
     "refetched_pages": (pull_jobs.refetched_pages, pull_jobs.REFETCHED_PAGES_SQL),
     "http_status_summary": (pull_jobs.http_status_summary, pull_jobs.HTTP_STATUS_SUMMARY_SQL),
+    "request_rate_peaks": (pull_jobs.request_rate_peaks, pull_jobs.REQUEST_RATE_PEAKS_SQL),
     "quota_report": (pull_jobs.quota_report, pull_jobs.QUOTA_REPORT_SQL),
     "csv_round_trip": (pull_jobs.csv_round_trip, pull_jobs.FLATTEN_HOURLY_SQL),
     "parquet_round_trip": (pull_jobs.parquet_round_trip, pull_jobs.FLATTEN_HOURLY_SQL),
