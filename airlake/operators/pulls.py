@@ -181,7 +181,8 @@ def pull_results(pages: DataFrame, endpoint: str = "hours",
     Columns: the pull key, ``page``, ``response_id``, ``fetched_at`` and the nine
     reading columns. Nothing is cleaned; an absent object gives nulls.
     """
-    parsed = landed_readings(pages.where(F.col("page").between(1, max_pages)), endpoint).drop("quota_remaining")
+    in_range = for_endpoint(pages, endpoint).where(F.col("page").between(1, max_pages))
+    parsed = landed_readings(in_range, endpoint).drop("quota_remaining")
     accepted = outcomes_of(parsed, max_pages).where("accepted")
     rows = accepted.select(*PULL_KEYS, "page", "response_id", "fetched_at", F.explode("readings").alias("_r"))
     return rows.select(*PULL_KEYS, "page", "response_id", "fetched_at", "_r.*").select(
