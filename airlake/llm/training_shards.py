@@ -67,7 +67,7 @@ def write_training_shards(docs: DataFrame, tokenizer: TokenizerFile, folder: str
 
     A document's ids are followed by ``end_id``; the last sequence of a partition is filled up
     with it, and ``n_tokens`` doesn't count that. ``id_type`` is the numpy type of an id in the
-    files. Null texts count as empty. Ids and other columns take no part. An empty table gives
+    files; an id that doesn't fit it is an error. Null texts count as empty. Ids and other columns take no part. An empty table gives
     no shards. A shard appears under its name only when it is whole, so tasks may be repeated.
     ``folder`` must be one that all executors share.
     """
@@ -91,8 +91,10 @@ def write_training_shards(docs: DataFrame, tokenizer: TokenizerFile, folder: str
 
         for batch in batches:
             for text in batch.column(0):
-                ids = np.append(encode.ids(text.as_py()), end_id).astype(id_type)
-                waiting.append(ids)
+                ids = np.append(encode.ids(text.as_py()), end_id)
+                if ids.max() > np.iinfo(id_type).max:
+                    raise ValueError(f"Token id {ids.max()} doesn't fit the id_type {id_type}")
+                waiting.append(ids.astype(id_type))
                 size += len(ids)
                 if size >= 256 * sequence_tokens:
                     joined = np.concatenate(waiting)

@@ -32,3 +32,9 @@ def test_shards_hold_every_token_once(spark, odd_texts, tokenizer_json, tmp_path
 
 def test_empty_table(spark, tokenizer_json, tmp_path):
     assert write_training_shards(spark.createDataFrame([], "text string"), tokenizer_json, str(tmp_path)).collect() == []
+
+
+def test_ids_must_fit_their_type(spark, tokenizer_json, tmp_path):
+    docs = spark.createDataFrame([("token ids of many words",)], "text string")
+    with pytest.raises(Exception, match="doesn't fit the id_type u1"):
+        write_training_shards(docs, tokenizer_json, str(tmp_path), id_type="u1", **SMALL)
