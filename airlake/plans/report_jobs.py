@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.functions import parse_utc_literal, whole_hours_between
-from airlake.operators import approx, coverage, gaps, history, pulls, quality, readings, sliding, storage
+from airlake.operators import approx, coverage, gaps, history, neighbours, pulls, quality, readings, sliding, storage
 from airlake.plans import sql_fragments as sql
 from airlake.plans.common import Run, backfill_rows, pages, stored, wide_catalog
 
@@ -157,6 +157,11 @@ def monthly_location_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB, tables as views) stating what these jobs return.
+def sensor_neighbour_check(spark: SparkSession, root: str) -> DataFrame:
+    """How each wide-box PM2.5 sensor's whole history follows its five nearest neighbours."""
+    return neighbours.neighbour_check(clean_pm25_history(spark, root), wide_catalog(pages(spark, root)))
+
+
 COVERAGE_REPORT_SQL = "WITH" + sql.backfill_sql() + """
 SELECT sensor_id, count(datetime_from_local) AS observations, 83999::BIGINT AS max_expected,
        count(datetime_from_local) / 83999.0 * 100 AS presence_pct
