@@ -38,21 +38,28 @@ def _kind(value: Column) -> Column:
 def _counts(pages: DataFrame, levels: int) -> DataFrame:
     """``endpoint, steps, kind, n, deeper``: values at each path, and whether some hold further levels."""
     whole = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',{"body_length":'), F.length("body"), F.lit("}]")))
-    both = pages.where("status = 200").select("endpoint", F.length("body").alias("length"), F.try_variant_get(
-        whole, "$", "array<variant>").alias("both"))
     # A body that closes the array itself has no mark in second place.
-    page = both.where((F.size("both") == 2) & (
-        F.try_variant_get(F.get("both", F.lit(1)), "$.body_length", "bigint") == F.col("length")))
-    results = F.try_variant_get(F.get("both", F.lit(0)), "$.results", "array<variant>")
-    rows = page.select("endpoint", F.explode(results).alias("value")).select(
-        "endpoint", F.array(F.struct(F.array(F.lit("results"), F.lit("[]")).alias("steps"), "value")).alias("level0"))
+    marked = lambda both: (F.size(both) == 2) & (
+        F.try_variant_get(F.get(both, F.lit(1)), "$.body_length", "bigint") == F.length("body"))
+    # The function names the parsed body, which Spark would else parse again for every use.
+    results = F.transform(F.array(F.try_variant_get(whole, "$", "array<variant>")), lambda both: F.when(
+        marked(both), F.try_variant_get(F.get(both, F.lit(0)), "$.results", "array<variant>")))
+    found = pages.where("status = 200").select("endpoint", F.explode(F.flatten(results)).alias("value")).withColumn(
+        "shape", F.schema_of_variant("value"))
+    # Results of one shape hold the same kinds at the same paths, so one of them stands for all.
+    # A shape doesn't tell how many elements an array has: results with arrays are looked at singly.
+    single = F.when(F.col("shape").contains("ARRAY<"), F.monotonically_increasing_id())
+    rows = found.withColumn("single", single).groupBy("endpoint", "shape", "single").agg(
+        F.any_value("value").alias("value"), F.count("*").alias("n"))
+    root = F.struct(F.array(F.lit("results"), F.lit("[]")).alias("steps"), "value")
+    rows = rows.select("endpoint", "n", F.array(root).alias("level0"))
     for level in range(levels):
         rows = rows.withColumn(f"level{level + 1}", F.flatten(F.transform(f"level{level}", _children)))
     counted = lambda deeper: lambda n: F.struct(n["steps"].alias("steps"), n["value"].alias("value"), deeper(n).alias("deeper"))
     nodes = F.concat(*[F.transform(f"level{i}", counted(lambda n: F.lit(False))) for i in range(levels)],
                      F.transform(f"level{levels}", counted(lambda n: F.size(_children(n)) > 0)))
-    return rows.select("endpoint", F.explode(nodes).alias("node")).select("endpoint", "node.*").groupBy(
-        "endpoint", "steps", _kind(F.col("value")).alias("kind")).agg(F.count("*").alias("n"), F.max("deeper").alias("deeper"))
+    return rows.select("endpoint", "n", F.explode(nodes).alias("node")).select("endpoint", "n", "node.*").groupBy(
+        "endpoint", "steps", _kind(F.col("value")).alias("kind")).agg(F.sum("n").alias("n"), F.max("deeper").alias("deeper"))
 
 
 def value_counts(pages: DataFrame, folder: str) -> DataFrame:
