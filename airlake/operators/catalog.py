@@ -82,6 +82,38 @@ def sensor_catalog(locs: DataFrame, pollutant: str = "pm25") -> DataFrame:
         F.col("name").alias("location_name"), "lat", "lon", "datetimeLast")
 
 
+CELL_DEGREES = 10
+
+
+def _cell(degrees, limit: int):
+    """The cell of a coordinate; those beyond the earth's range lie in the outermost cells."""
+    return F.floor(F.greatest(F.least(degrees, F.lit(float(limit))), F.lit(float(-limit))) / CELL_DEGREES)
+
+
+def sensors_in_areas(pages: DataFrame, areas: DataFrame) -> DataFrame:
+    """Each area with the sensors in it, each sensor once for an area.
+
+    ``areas`` has ``country, pollutant, south, north, west, east`` and columns of its own. A
+    null bound is none, but a sensor without both coordinates is nowhere. Places meet areas in
+    the cells of a grid, so any number of areas is one join.
+    """
+    found = with_results(location_pages(pages, None), schemas.LOCATION_RESULT).select(
+        F.col("request").getItem("country").alias("country"), F.explode("results").alias("loc"))
+    places = found.select("country", F.col("loc.coordinates.latitude").alias("lat"), F.col("loc.coordinates.longitude").alias("lon"),
+                          F.explode("loc.sensors").alias("s")).select(
+        "country", F.col("s.parameter.name").alias("pollutant"), F.col("s.id").alias("sensor_id"), "lat", "lon",
+        _cell(F.col("lat"), 90).alias("_row"), _cell(F.col("lon"), 180).alias("_column")).dropna(subset=["sensor_id", "lat", "lon"])
+
+    def cells(low: str, high: str, limit: int):
+        return F.explode(F.sequence(_cell(F.coalesce(low, F.lit(float(-limit))), limit), _cell(F.coalesce(high, F.lit(float(limit))), limit)))
+
+    covered = areas.withColumn("_row", cells("south", "north", 90)).withColumn("_column", cells("west", "east", 180))
+    inside = [F.coalesce(test, F.lit(True)) for test in (
+        F.col("lat") >= F.col("south"), F.col("lat") <= F.col("north"), F.col("lon") >= F.col("west"), F.col("lon") <= F.col("east"))]
+    met = covered.join(places, ["country", "pollutant", "_row", "_column"]).where(inside[0] & inside[1] & inside[2] & inside[3])
+    return met.select("sensor_id", *areas.columns).distinct()
+
+
 def region_counts(locs: DataFrame, boxes: tuple[Box, ...] = (WIDE_BOX, TIGHT_BOX),
                   pollutant: str = "pm25") -> DataFrame:
     """Per box: locations inside it, and their sensors of ``pollutant``.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlake import schemas
-from airlake.operators import catalog, pulls, readings, sliding
+from airlake.operators import catalog, pulls, readings, sliding, storage
 from airlake.operators.joins import semi_join_checked
 from airlake.plans import sql_fragments as sql
 from airlake.plans.common import Run, backfill_rows, pages, stored, wide_catalog
@@ -84,16 +84,15 @@ EXTRACTS = (
 )
 
 
-def extract_sensors(landed: DataFrame, extract: Extract) -> DataFrame:
-    """An extract's sensors, each once, with its label and time range."""
-    places = catalog.locations(landed, extract.country)
-    places = (places.where("lat is not null and lon is not null") if extract.box is None
-              else catalog.filter_bbox(places, extract.box))
-    label = staging.staging_label(BACKFILL_LABEL_PREFIX, extract.region, F.lit(extract.date_from),
-                                  F.lit(extract.date_to))
-    return catalog.sensor_catalog(places, extract.pollutant).select("sensor_id").distinct().select(
-        "sensor_id", label.alias("label"), F.lit(extract.date_from).cast("timestamp").alias("date_from"),
-        F.lit(extract.date_to).cast("timestamp").alias("date_to"))
+def areas_of(spark: SparkSession, extracts: tuple[Extract, ...]) -> DataFrame:
+    """The extracts as rows: area, label and time range."""
+    rows = [(e.region, e.country, e.pollutant, e.date_from, e.date_to,
+             *((e.box.south, e.box.north, e.box.west, e.box.east) if e.box else (None,) * 4)) for e in extracts]
+    areas = spark.createDataFrame(rows, "region string, country string, pollutant string, date_from string, date_to string, "
+                                        "south double, north double, west double, east double")
+    label = staging.staging_label(BACKFILL_LABEL_PREFIX, F.col("region"), F.col("date_from"), F.col("date_to"))
+    return areas.withColumn("label", label).drop("region").withColumns(
+        {name: F.col(name).cast("timestamp") for name in ("date_from", "date_to")})
 
 
 def region_extracts(spark: SparkSession, root: str, extracts: tuple[Extract, ...] = EXTRACTS,
@@ -101,16 +100,19 @@ def region_extracts(spark: SparkSession, root: str, extracts: tuple[Extract, ...
     """Several extracts in one pass over the landed pages, each staged under its own label.
 
     ``staged`` is the folder that holds the labels, by default one of the run. Extracting
-    again into the same folder replaces the labels that have readings, and no others.
+    again into the same folder replaces the labels of these extracts, and no others.
     """
     run = Run(spark, "region_extracts")
     landed = pages(spark, root)
     staged = staged or run.path("staging")
-    sensors = readings.union_batches(*[extract_sensors(landed, e) for e in extracts])
+    areas = areas_of(spark, extracts)
+    sensors = catalog.sensors_in_areas(landed, areas).select("sensor_id", "label", "date_from", "date_to")
     sensors = spark.table(run.copy_table(sensors, "sensors"))
     rows = readings.flatten_hourly(readings.select_sensors(landed.where(F.col("endpoint") == "hours"), sensors))
     rows = rows.join(sensors, "sensor_id").where(F.col("datetime_from_utc").between(F.col("date_from"), F.col("date_to")))
-    staging.stage_by_label(rows.select(*schemas.READING_COLUMNS, "label"), staged)
+    labels = tuple(r["label"] for r in areas.select("label").distinct().collect())
+    found = storage.materialize(rows.select(*schemas.READING_COLUMNS, "label"), run.path("found"))
+    staging.stage_by_label(found, staged, labels=labels)
     return staging.read_staged(spark, staged).select("label", *schemas.READING_COLUMNS)
 
 

@@ -9,6 +9,9 @@ the read instead of binding columns by position).
 
 from __future__ import annotations
 
+import re
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,9 +31,15 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": _TIMESTAMP_FORMAT,
 }
-# The reader takes a field that equals its null marker for null, as it does an absent one.
-# No text holds this marker, so every text is kept.
-READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\0", "emptyValue": ""}
+
+
+def _read_options() -> dict[str, str]:
+    """Options for reading back what was written.
+
+    The reader takes a field that equals its null marker for null, as it does an absent one.
+    The files don't hold the marker, so each read has one of its own that no text equals.
+    """
+    return CSV_OPTIONS | {"nullValue": uuid4().hex, "emptyValue": ""}
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -48,7 +57,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = schem
 
     The header is checked against the schema's column names.
     """
-    reader = spark.read.options(**READ_OPTIONS).option("enforceSchema", "false").option(
+    reader = spark.read.options(**_read_options()).option("enforceSchema", "false").option(
         "mode", "FAILFAST")
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
@@ -61,14 +70,24 @@ def staging_label(prefix: str, region: str, window_from, window_to):
                        F.lit("to"), label_date(window_to))
 
 
-def stage_by_label(df: DataFrame, root: str, label: str = "label", fmt: str = "csv") -> None:
+def _label_folder(root: str, label: str, value: str) -> str:
+    """The folder that a partitioned write gives to a label, special characters escaped."""
+    escaped = re.sub(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", value)
+    return f"{root}/{label}={escaped}"
+
+
+def stage_by_label(df: DataFrame, root: str, label: str = "label", fmt: str = "csv", labels: tuple[str, ...] = ()) -> None:
     """Write rows under one folder per label; a rerun replaces only its own labels.
 
     Uses dynamic partition overwrite, so labels absent from ``df`` keep their
-    earlier files. Rows are dealt by label first, large labels over several tasks,
+    earlier files. ``labels`` names those that the rows are meant to cover: one
+    without rows is left empty. With ``labels``, ``df`` is read twice and should be
+    a written table. Rows are dealt by label first, large labels over several tasks,
     so the number of files follows the data.
     """
-    spark, df = df.sparkSession, df.hint("rebalance", label)
+    spark = df.sparkSession
+    covered = {row[0] for row in df.select(label).distinct().collect()} if labels else set()
+    nothing, df = df.drop(label).limit(0), df.hint("rebalance", label)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -78,6 +97,9 @@ def stage_by_label(df: DataFrame, root: str, label: str = "label", fmt: str = "c
             df.write.mode("overwrite").partitionBy(label).parquet(root)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    for value in set(labels) - covered:
+        nothing.write.mode("overwrite").options(**CSV_OPTIONS if fmt == "csv" else {}).format(fmt).save(
+            _label_folder(root, label, value))
 
 
 def read_staged(spark: SparkSession, root: str, fmt: str = "csv",
@@ -85,7 +107,7 @@ def read_staged(spark: SparkSession, root: str, fmt: str = "csv",
     """Staged rows with their label column."""
     if fmt == "csv":
         schema = T.StructType(schemas.READINGS.fields + [T.StructField(label, T.StringType())])
-        return (spark.read.options(**READ_OPTIONS).option("mode", "FAILFAST")
+        return (spark.read.options(**_read_options()).option("mode", "FAILFAST")
                 .schema(schema).csv(root))
     return spark.read.parquet(root)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 from airlake.operators import catalog
 from tests.builders import pages_df
@@ -64,3 +65,20 @@ def test_latest_status_200_landing_wins(spark):
             dict(endpoint="locations", page=1, request={"country": "US"}, status=500, body="x")]
     got = catalog.locations(pages_df(spark, rows)).collect()
     assert [r["location_id"] for r in got] == [2]
+
+
+def test_many_areas_at_once(spark):
+    draw = random.Random(5)
+    corners = [sorted(draw.uniform(-100, 100) for _ in range(2)) + sorted(draw.uniform(-190, 190) for _ in range(2)) for _ in range(300)]
+    areas = [(i, "US", "pm25", *c) for i, c in enumerate(corners)] + [
+        (300, "US", "pm25", None, None, None, None), (301, "US", "PM25", None, None, None, None), (302, "MX", "pm25", None, None, None, None),
+        (303, "US", "pm25", 32.5, 42.0, -124.5, -114.0), (304, "US", "pm25", 42.0, 32.5, -124.5, -114.0)]
+    df = spark.createDataFrame(areas, "area long, country string, pollutant string, south double, north double, west double, east double")
+    got = catalog.sensors_in_areas(_pages(spark), df).select("area", "sensor_id").collect()
+    expected = set()
+    for area, country, pollutant, south, north, west, east in areas:
+        for place in LOCATIONS:
+            lat, lon = place["coordinates"]["latitude"], place["coordinates"]["longitude"]
+            if lat is not None and country == "US" and (south is None or south <= lat <= north and west <= lon <= east):
+                expected |= {(area, s["id"]) for s in place["sensors"] if s["parameter"]["name"] == pollutant}
+    assert sorted(map(tuple, got)) == sorted(expected) and len(expected) > 100

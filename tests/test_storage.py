@@ -60,7 +60,7 @@ def test_reset_truncates_and_drops(spark, database):
 
 def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     # Awkward unit texts made up for the test.
-    texts = ['µg/m³', 'a "b", c', "NA", None, "two\nlines", "  padded  ", "", "\\N"]
+    texts = ['µg/m³', 'a "b", c', "NA", None, "two\nlines", "  padded  ", "", "\\N", "\0", '"']
     rows = [(i, 1.5, t, "pm25", None, t, None, None, None) for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, schemas.READINGS)
     path = str(tmp_path / "csv")
