@@ -1,9 +1,13 @@
+import math
 import random
+from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from airlake.llm.fingerprints import add_fingerprints, as_hex, find_near, fingerprints, likeness
+from airlake.llm.fingerprints import add_fingerprints, as_hex, find_near, fingerprints, likeness, simhash
+from airlake.llm.text_arrays import mix
 
 
 def distance(one, other) -> int:
@@ -55,3 +59,17 @@ def test_odd_documents(spark, odd_texts):
 def test_word_order_and_white_space():
     one, same, other = fingerprints(pa.array(["A b  c d e", "a B c\nd e ", "e d c b a"]))
     assert one == same != other
+
+
+def test_bits_follow_the_weighted_votes():
+    draw = random.Random(2)
+    for size in (0, 1, 2, 7, 500):
+        terms = [draw.choice([draw.getrandbits(64), 7, 2**64 - 1]) for _ in range(size)]
+        votes = [0.0] * 128
+        for term, count in Counter(terms).items():
+            second = int(mix(np.array([(term + 1) % 2**64], np.uint64))[0])
+            bits = "".join(f"{byte:08b}" for half in (term, second) for byte in half.to_bytes(8, "little"))
+            votes = [v + (1 + math.log(count)) * (1 if bit == "1" else -1) for v, bit in zip(votes, bits)]
+        expected = "".join("1" if v > 2e-3 else "0" for v in votes)
+        got = simhash(np.array(terms, np.uint64))
+        assert "".join(f"{half % 2**64:064b}" for half in got) == expected

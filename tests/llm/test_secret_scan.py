@@ -32,6 +32,51 @@ def test_known_formats():
     assert known_spans(text) == [("assign", 2, 25), ("access", 53, 71), ("hex", 72, 88)]
 
 
+def scanned(text: str) -> list[tuple[str, int, int]]:
+    """The known formats, looked for character by character."""
+    def run(at: int, allowed: str) -> int:
+        while at < len(text) and text[at] in allowed:
+            at += 1
+        return at
+
+    def assigned(at: int) -> tuple[int, int] | None:
+        for name in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            after = at + len(name)
+            if text[at:after].translate(lowered) == name:
+                after = run(after + (text[after:after + 1] in ("'", '"')), " ")
+                if text[after:after + 1] in (":", "="):
+                    after = run(after + 1, " ")
+                    after += text[after:after + 1] in ("'", '"')
+                    end = run(after, letters + letters.upper() + digits + "+/_.=-")
+                    if end > after:
+                        return after, end
+        return None
+
+    letters, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    lowered = str.maketrans(letters.upper(), letters)
+    looks = [assigned, lambda at: (at, run(at, letters.upper() + digits)) if text[at:at + 4] == "AKIA" else None,
+             lambda at: (at, run(at, digits + "abcdef"))]
+    found = []
+    for kind, (look, least) in enumerate(zip(looks, (12, 18, 16))):
+        at = 0
+        while at < len(text):
+            start, end = look(at) or (at, at)
+            if end - start >= least:
+                found.append((at, kind, end))
+            at = max(end, at + 1)
+    return [(secret_scan.KINDS[kind], at, end) for at, kind, end in sorted(found)]
+
+
+def test_known_formats_equal_a_plain_scan():
+    draw = random.Random(11)
+    parts = ["password", "PassWD", "secret", "tOken", "api_key", "APIkey", "api__key", "'", '"', " ", "  ", "\t", ":", "=", "==", "é", "ſ", "K",
+             "AKIA", "AKIAAKIA", "ABCDEFGH12345", "0123456789abcdef", "deadbeef", "abcdefghijk", "l", "-", "/", "\n", ""]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(1, 25))) for _ in range(20_000)]
+    spans = [known_spans(text) for text in texts]
+    assert spans == [scanned(text) for text in texts]
+    assert {kind for found in spans for kind, _, _ in found} == {"assign", "access", "hex"}
+
+
 def test_network_finds_held_out_secrets_without_their_format(network):
     held = made_up_documents(200, 2)
     windows = [window(t, t.index('"') + 1) for _, t in held if '"' in t]
