@@ -69,3 +69,9 @@ def test_whole_folder(spark, sf_small):
     got = endpoint_jobs.endpoint_tables(spark, sf_small).collect()
     assert {tuple(r) for r in got} == walked(tables.landed_pages(spark, sf_small).collect())
     assert len(got) == len({(r["endpoint"], r["path"]) for r in got}) > 50
+
+
+def test_few_large_pages_are_decoded_at_once(spark, sf_small):
+    spark.conf.unset(tables.READ_AT_ONCE)
+    tables.landed_pages(spark, sf_small)
+    assert int(spark.conf.get(tables.READ_AT_ONCE)) == tables.PAGES_AT_ONCE <= 128
